@@ -241,3 +241,16 @@ def quantiles(df: DataFrame, value_col: str, probabilities: Sequence[float] = (0
             .select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("q"),
                                           F.col("vals").alias("value"))))
             .select(F.col("q").cast("double"), F.col("value").cast("double")))
+
+
+def upload_snapshot(df: DataFrame, label: str = UPLOAD_LABEL, preview_dir: str | None = None,
+                    preview_rows: int = 200) -> DataFrame:
+    """Validate an uploaded claims file, keep a preview of its first rows, and return its KPI row.
+
+    An upload with no rows or without one of the three KPI columns is rejected.
+    """
+    validate_upload(df)
+    if preview_dir is not None:
+        upload_preview(df, preview_rows).write.mode("overwrite").option("header", "true") \
+            .option("escape", '"').csv(preview_dir)
+    return upload_kpi(df, label, validate=False)

@@ -143,14 +143,15 @@ def summary(run_rows: DataFrame) -> DataFrame:
         "tokens_in_total", "tokens_out_total")
 
 
-_RUN_ORDER = (F.col("dt").asc_nulls_last(), F.col("run_id").asc_nulls_last())
+def _run_order() -> list[Column]:
+    return [F.col("dt").asc_nulls_last(), F.col("run_id").asc_nulls_last()]
 
 
 def latency_series(run_rows: DataFrame) -> DataFrame:
     """Runs with a latency, in time order (nulls last, then run id), numbered from 1."""
     base = run_rows.where(F.col("total_latency_s").isNotNull()) \
         .select("run_id", "dt", "total_latency_s", "provider", "model")
-    return number_rows(base, list(_RUN_ORDER)).select("seq", "run_id", "dt", "total_latency_s",
+    return number_rows(base, _run_order()).select("seq", "run_id", "dt", "total_latency_s",
                                                       "provider", "model")
 
 
@@ -158,7 +159,7 @@ def token_series(run_rows: DataFrame) -> DataFrame:
     """Runs reporting both token counts, in time order, numbered from 1."""
     base = run_rows.where(F.col("tokens_in").isNotNull() & F.col("tokens_out").isNotNull()) \
         .select("run_id", "dt", "tokens_in", "tokens_out")
-    return number_rows(base, list(_RUN_ORDER)).select("seq", "run_id", "dt", "tokens_in", "tokens_out")
+    return number_rows(base, _run_order()).select("seq", "run_id", "dt", "tokens_in", "tokens_out")
 
 
 def token_stats(run_rows: DataFrame) -> DataFrame:

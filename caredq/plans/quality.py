@@ -331,3 +331,16 @@ SELECT "table", row_count, column_count::INTEGER AS column_count, comp AS comple
        anom AS anomaly_score, 0.7 * comp + 0.3 * anom AS dqi_score
 FROM r
 """
+
+CHECK_SUMMARY_SQL = f"""
+SELECT 'orphan_encounters' AS check_name, 'encounters' AS table_name, count(*) AS flagged_rows
+FROM ({ORPHAN_ENCOUNTERS_SQL})
+UNION ALL SELECT 'overpaid_claims', 'claims_and_billing', count(*) FROM ({OVERPAID_CLAIMS_SQL})
+UNION ALL SELECT 'discharge_before_visit', 'encounters', count(*) FROM ({DISCHARGE_BEFORE_VISIT_SQL})
+UNION ALL SELECT 'invalid_gender', 'patients', count(*) FROM ({INVALID_GENDER_SQL})
+UNION ALL SELECT 'age_dob_mismatch', 'patients', count(*) FROM ({AGE_DOB_MISMATCH_SQL})
+UNION ALL SELECT 'invalid_icd10', 'diagnoses', count(*) FROM ({INVALID_ICD10_SQL})
+UNION ALL SELECT 'invalid_cpt', 'procedures', count(*) FROM ({INVALID_CPT_SQL})
+UNION ALL SELECT 'invalid_insurer', 'claims_and_billing', count(*) FROM ({INVALID_INSURER_SQL})
+"""
+DQ_FLAGGED_EXPORT_SQL = CHECK_SUMMARY_SQL

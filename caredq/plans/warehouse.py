@@ -125,3 +125,44 @@ def start_claims_table(spark: SparkSession, folder: str, root: str) -> DataFrame
 
 __all__ = ["claims_ingest", "encounters_ingest", "warehouse_rebuild", "claims_dedup", "dq_flagged_export",
            "dq_report_json", "readonly_sql", "claims_upsert", "start_claims_table"]
+
+
+# ---- reference SQL ------------------------------------------------------------------
+
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '<NA>', '#N/A')"
+_DATE_TEXT = ("try_strptime(trim({c}), ['%d-%m-%Y %H:%M:%S', '%d-%m-%Y %H:%M', '%d-%m-%Y', "
+              "'%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d'])")
+
+
+def _ingest_sql(table: str, columns: dict[str, str]) -> str:
+    """columns: name -> 'text', 'date', 'timestamp' or 'keep'."""
+    parts = []
+    for name, kind in columns.items():
+        cleared = f"CASE WHEN {name} IN {_TOKENS} THEN NULL ELSE {name} END"
+        if kind == "text":
+            parts.append(f"{cleared} AS {name}")
+        elif kind == "date":
+            parts.append(f"CAST({_DATE_TEXT.format(c=cleared)} AS DATE) AS {name}")
+        elif kind == "timestamp":
+            parts.append(f"{_DATE_TEXT.format(c=cleared)} AS {name}")
+        else:
+            parts.append(name)
+    parts.append("TIMESTAMP '2025-06-30 00:00:00' AS _etl_loaded_at")
+    return f"SELECT {', '.join(parts)} FROM {table}"
+
+
+CLAIMS_INGEST_SQL = _ingest_sql("claims_and_billing", {
+    "billing_id": "text", "patient_id": "text", "encounter_id": "text", "insurance_provider": "text",
+    "payment_method": "text", "claim_id": "text", "claim_billing_date": "timestamp", "billed_amount": "keep",
+    "paid_amount": "keep", "claim_status": "text", "denial_reason": "text"})
+
+ENCOUNTERS_INGEST_SQL = _ingest_sql("encounters", {
+    "encounter_id": "text", "patient_id": "text", "provider_id": "text", "visit_date": "date",
+    "visit_type": "text", "department": "text", "reason_for_visit": "text", "diagnosis_code": "text",
+    "admission_type": "text", "discharge_date": "date", "length_of_stay": "keep", "status": "text",
+    "readmitted_flag": "keep"})
+
+CLAIMS_DEDUP_SQL = "SELECT DISTINCT * FROM claims_and_billing"
+
+WAREHOUSE_REBUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'loaded' AS status, count(*) AS row_count FROM {t}" for t in HOSPITAL_TABLES)
