@@ -18,6 +18,8 @@ DENIED = "Denied"
 KPI_LABEL = "Sample CA Q1-2025"
 UPLOAD_LABEL = "Uploaded Dataset"
 UPLOAD_COLUMNS = ("billed_amount", "paid_amount", "claim_status")
+# Largest sample taken with a per-task top-k; larger samples use distributed numbering.
+TOP_K_MAX = 100_000
 
 
 def denial_trend(claims: DataFrame, date_col: str = "claim_billing_date",
@@ -102,7 +104,13 @@ def billed_sample(claims: DataFrame, n: int = 3000, seed: int = 42,
     keyed = (claims.where(F.col(value_col).isNotNull())
              .select(F.col(value_col).cast("double").alias(value_col),
                      F.xxhash64(F.lit(seed), *cols).alias("_k")))
-    picked = keyed.orderBy("_k", value_col).limit(n)
+    if n <= TOP_K_MAX:
+        picked = keyed.orderBy("_k", value_col).limit(n)
+    else:
+        # Too many rows to hold per task: number the rows in key order across
+        # range partitions and keep the first n.
+        from caredq.operators.sequence import number_rows
+        picked = number_rows(keyed, [F.col("_k"), F.col(value_col)], "_seq").where(F.col("_seq") <= n)
     return picked.select(value_col).orderBy(value_col)
 
 
