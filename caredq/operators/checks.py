@@ -56,7 +56,8 @@ class RowCheck:
     def flagged(self, df: DataFrame, max_rows: int | None = None) -> DataFrame:
         extra = self.extra(df)
         cols = [F.col(c) if c not in extra else extra[c].alias(c) for c in self.columns]
-        out = df.filter(self.flag(df)).select(*cols)
+        # The bare predicate (a null drops the row anyway) lets Catalyst push it into the scan.
+        out = df.filter(self.predicate(df)).select(*cols)
         if max_rows is not None:
             key = self.order_key or self.columns[0]
             out = out.orderBy(F.col(key).asc_nulls_last()).limit(max_rows)

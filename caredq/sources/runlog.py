@@ -1,31 +1,28 @@
 """Reading and appending the run log (one JSON object per line).
 
 The reader declares the schema, so nothing is inferred; blank lines are skipped by
-the JSON reader and malformed lines are dropped through the corrupt-record column.
+the JSON reader and malformed lines are dropped by it.
 A log path that does not exist reads as an empty table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from caredq.operators.runlog import RUN_SCHEMA
 from caredq.session import path_exists
 
-CORRUPT = "_corrupt_record"
-
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    """Run records from JSON lines at ``path`` (a file, folder or glob)."""
+    """Run records from JSON lines at ``path`` (a file, folder or glob).
+
+    Lines that are not JSON objects matching the declared schema are dropped by the
+    reader itself; blank lines are skipped.
+    """
     schema = spark.createDataFrame([], RUN_SCHEMA).schema
     if not path_exists(spark, path) and not any(ch in path for ch in "*?["):
         return spark.createDataFrame([], schema)
-    with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
-    raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).json(path))
-    return raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
 
 
 def append_run_log(df: DataFrame, path: str) -> None:
