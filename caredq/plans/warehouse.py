@@ -7,6 +7,7 @@ folder under the session's checkpoint folder, which a cluster shares.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +58,12 @@ def dq_flagged_export(spark: SparkSession, folder: str, out_dir: str | None = No
     """Each check's flagged rows written as a CSV folder, and the flagged-row counts."""
     target = (out_dir or work_dir(spark, "dq-flagged")).rstrip("/")
     tables = read_tables(spark, folder, ("patients", "encounters", "claims_and_billing", "diagnoses", "procedures"))
-    for name, _ in chk.CHECK_TABLES:
-        exports.write_csv(chk.flagged_rows(tables, name), f"{target}/{name}")
     counts = chk.check_counts(tables)
-    exports.write_csv(counts, f"{target}/_counts")
+    outputs = [(chk.flagged_rows(tables, name), f"{target}/{name}") for name, _ in chk.CHECK_TABLES]
+    outputs.append((counts, f"{target}/_counts"))
+    # The nine writes are independent Spark jobs; submit them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda job: exports.write_csv(*job), outputs))
     return counts
 
 

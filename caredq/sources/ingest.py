@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,7 @@ REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
 
 def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_dir: str,
                       source_root: str | None = None,
-                      load_time: _dt.datetime = LOAD_TIME_DEFAULT) -> DataFrame:
+                      load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 4) -> DataFrame:
     """Ingest every manifest entry into ``<target_dir>/<table>.parquet``, replacing it whole.
 
     A missing source is skipped with a warning (status ``missing``, no count); a
@@ -105,13 +106,15 @@ def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_d
     """
     if source_root is not None and not path_exists(spark, source_root):
         raise FileNotFoundError(f"source folder {source_root} does not exist")
-    rows = []
-    for name, source in manifest.items():
+    def load(item):
+        name, source = item
         if not path_exists(spark, source):
             log.warning("source for %s not found at %s; skipped", name, source)
-            rows.append((name, "missing", None))
-            continue
+            return name, "missing", None
         typed = ingest(read_extract(spark, source), load_time)
-        written = land_table(typed, f"{target_dir.rstrip('/')}/{name}.parquet")
-        rows.append((name, "loaded", written))
+        return name, "loaded", land_table(typed, f"{target_dir.rstrip('/')}/{name}.parquet")
+
+    # Tables are independent, so their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(manifest)))) as pool:
+        rows = list(pool.map(load, manifest.items()))
     return spark.createDataFrame(rows, REBUILD_SCHEMA)

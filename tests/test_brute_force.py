@@ -254,3 +254,11 @@ def test_readonly_sql_outcomes(spark, sf001):
     first = out[pw.SAMPLE_STATEMENTS[0]]
     expected = read_table(spark, sf001, "claims_and_billing").select("claim_status").distinct().count()
     assert first.status == "ok" and first.row_count == expected and len(first.preview) == min(5, expected)
+
+
+@pytest.mark.parametrize("bucket_rows", [7, 11, 64])
+def test_context_buckets_do_not_change_history(spark, sf001, duck001, bucket_rows):
+    from frames import assert_same
+    msgs = read_table(spark, sf001, "chat_messages")
+    assert_same(au.conversation_context(msgs, bucket_rows=bucket_rows).toPandas(),
+                duck001.sql(pa.CONVERSATION_CONTEXT_SQL).df())
