@@ -173,19 +173,22 @@ def orphan_encounters(encounters: DataFrame, patients: DataFrame, max_rows: int
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """One row ``(null_keys, orphan_rows)``: child rows with a null key, and with a key no parent has.
+    """One row ``(child_rows, null_keys, orphan_rows)`` for a child-to-parent key edge.
 
     Child keys are counted per key first, so repeated keys (and a hot key) shrink
-    map-side before the join; parents contribute distinct keys only.
+    map-side before the join; parents contribute distinct non-null keys only.  The
+    per-key counts are left-joined to the parent keys and summed in one aggregate.
     """
     per_key = child.groupBy(F.col(child_key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    nulls = per_key.where(F.col("_k").isNull()).select(F.col("_n").alias("null_keys"), F.lit(0).cast("long").alias("orphan_rows"))
-    orphans = (per_key.where(F.col("_k").isNotNull()).join(parents, "_k", "left_anti")
-               .select(F.lit(0).cast("long").alias("null_keys"), F.col("_n").alias("orphan_rows")))
-    return nulls.unionByName(orphans).agg(
-        F.coalesce(F.sum("null_keys"), F.lit(0)).cast("long").alias("null_keys"),
-        F.coalesce(F.sum("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"))
+    parents = (parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+               .withColumn("_found", F.lit(True)))
+    joined = per_key.join(parents, "_k", "left")
+    zero = F.lit(0).cast("long")
+    return joined.agg(
+        F.coalesce(F.sum("_n"), zero).cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), zero).cast("long").alias("null_keys"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.col("_n"))), zero)
+        .cast("long").alias("orphan_rows"))
 
 
 def flagged_rows(tables: dict[str, DataFrame], name: str, max_rows: int | None = None,

@@ -78,19 +78,18 @@ def related_join(tables: Mapping[str, DataFrame], path: Sequence[str],
 
 
 def broken_references(tables: Mapping[str, DataFrame], edges: Sequence[Edge] = EDGES) -> DataFrame:
-    """Per edge: child rows, rows with a null key, and rows whose key no parent has."""
+    """Per edge: child rows, rows with a null key, and rows whose key no parent has.
+
+    Each edge is one per-key aggregate of the child joined to the distinct parent
+    keys; the edges run as branches of one union.
+    """
     parts = []
     for e in edges:
-        child, parent = tables[e.child_table], tables[e.parent_table]
-        counts = orphan_count(child, parent, e.child_column, e.parent_column)
-        rows = child.agg(F.count(F.lit(1)).alias("child_rows"))
-        parts.append(rows.select(
+        counts = orphan_count(tables[e.child_table], tables[e.parent_table], e.child_column, e.parent_column)
+        parts.append(counts.select(
             F.lit(e.child_table).alias("child_table"), F.lit(e.child_column).alias("child_column"),
             F.lit(e.parent_table).alias("parent_table"), F.lit(e.parent_column).alias("parent_column"),
-            "child_rows",
-            counts.select(F.struct("null_keys", "orphan_rows")).scalar().alias("_c"))
-            .select("child_table", "child_column", "parent_table", "parent_column", "child_rows",
-                    F.col("_c.null_keys").alias("null_keys"), F.col("_c.orphan_rows").alias("orphan_rows")))
+            "child_rows", "null_keys", "orphan_rows"))
     return _union_all(parts)
 
 
