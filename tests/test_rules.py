@@ -1,4 +1,5 @@
-"""Scalar rules on small hand-built rows, including the reference's own test values."""
+"""Scalar rules on small hand-built rows: dates, rounding, score formulas and bands, SQL policies,
+confidence and routing."""
 
 from __future__ import annotations
 
