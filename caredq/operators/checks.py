@@ -162,11 +162,39 @@ CHECK_TABLES = (
 ORPHAN_COLUMNS = ("encounter_id", "patient_id", "visit_date", "department")
 
 
+# Largest key set joined by broadcast; above it the join shuffles both sides.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def missing_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Distinct non-null child keys that no parent row has (both sides reduced to distinct keys first)."""
+    keys = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    parents = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return keys.join(parents, "_k", "left_anti")
+
+
+def sized_for_join(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """``keys`` saved to the checkpoint folder and marked for broadcast when its row count is
+    at most ``limit``; a larger key set is joined with a shuffle instead."""
+    from caredq.session import checkpoint_dir
+    checkpoint_dir(keys.sparkSession)
+    saved = keys.checkpoint(eager=True)
+    return F.broadcast(saved) if saved.count() <= limit else saved
+
+
 def orphan_encounters(encounters: DataFrame, patients: DataFrame, max_rows: int | None = None,
-                      key: str = "patient_id") -> DataFrame:
-    """Encounters whose patient id is null or matches no patient (nulls in patients hide nothing)."""
-    parents = patients.select(key).where(F.col(key).isNotNull())
-    out = encounters.join(parents, key, "left_anti").select(*ORPHAN_COLUMNS)
+                      key: str = "patient_id", broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Encounters whose patient id is null or matches no patient (nulls in patients hide nothing).
+
+    The orphan ids are found from distinct ids alone, then joined back: by broadcast
+    when their number is within ``broadcast_limit`` (the encounters are not
+    shuffled at all), by a shuffle join otherwise.
+    """
+    orphan_ids = sized_for_join(missing_keys(encounters, patients, key, key).withColumn("_orphan", F.lit(True)),
+                                broadcast_limit)
+    out = (encounters.join(orphan_ids, encounters[key] == orphan_ids["_k"], "left")
+           .where(F.col(key).isNull() | F.col("_orphan").isNotNull())
+           .select(*ORPHAN_COLUMNS))
     if max_rows is not None:
         out = out.orderBy(F.col("encounter_id").asc_nulls_last()).limit(max_rows)
     return out
