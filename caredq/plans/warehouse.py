@@ -64,7 +64,7 @@ def dq_flagged_export(spark: SparkSession, folder: str, out_dir: str | None = No
     # The nine writes are independent Spark jobs; submit them side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda job: exports.write_csv(*job), outputs))
-    return counts
+    return exports.read_csv(spark, f"{target}/_counts", schema=counts.schema)
 
 
 def dq_report_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def dq_report_json(spark: SparkSession, folder: str, out_dir: str | None = None)
     records = exports.json_records(sections)
     target = out_dir or work_dir(spark, "dq-report")
     records.write.mode("overwrite").partitionBy("report").json(target)
-    return records
+    return spark.read.schema("record string, report string").json(target).select("report", "record")
 
 
 # Statements the read-only SQL job runs against the warehouse views: typical
