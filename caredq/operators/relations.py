@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caredq.operators.checks import orphan_count
@@ -93,11 +93,26 @@ def broken_references(tables: Mapping[str, DataFrame], edges: Sequence[Edge] = E
     return _union_all(parts)
 
 
+# Prefix of the stand-in keys given to null join keys; no real key starts with it.
+NULL_KEY_PREFIX = "\u0000null:"
+
+
+def spread_null_key(key: Column, row_id: Column) -> Column:
+    """``key``, or for a null key a unique stand-in that matches nothing.
+
+    A null key never matches in an equi-join, but a shuffle still sends every null
+    to the same partition; a per-row stand-in spreads those rows evenly.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit(NULL_KEY_PREFIX), row_id.cast("string")))
+
+
 def denial_claim_chain(denials: DataFrame, claims: DataFrame, encounters: DataFrame,
                        patients: DataFrame) -> DataFrame:
     """Denials left-joined to claims, then encounters, then patients.
 
-    Denials reach encounters only through their claim.  Null keys match nothing.
+    Denials reach encounters only through their claim.  Null keys match nothing and
+    are spread across partitions; a hot non-null key (a placeholder patient) is left
+    to adaptive skew-join splitting.
     """
     d = denials.select("denial_id", "claim_id", "denied_amount")
     c = claims.select(F.col("claim_id").alias("_c_claim"), "billing_id", "billed_amount",
@@ -105,11 +120,11 @@ def denial_claim_chain(denials: DataFrame, claims: DataFrame, encounters: DataFr
     e = encounters.select(F.col("encounter_id").alias("encounter_id"), "provider_id", "department",
                           F.col("patient_id").alias("_e_pat"))
     p = patients.select(F.col("patient_id").alias("patient_id"), "gender")
-    out = (d.join(c, d["claim_id"] == c["_c_claim"], "left")
-           .join(e, F.col("_c_enc") == e["encounter_id"], "left")
-           .join(p, F.col("_e_pat") == p["patient_id"], "left"))
-    return out.select("denial_id", "claim_id", "denied_amount", "billing_id", "billed_amount",
-                      "encounter_id", "provider_id", "department", "patient_id", "gender")
+    step1 = d.join(c, spread_null_key(d["claim_id"], d["denial_id"]) == c["_c_claim"], "left")
+    step2 = step1.join(e, spread_null_key(F.col("_c_enc"), F.col("denial_id")) == e["encounter_id"], "left")
+    step3 = step2.join(p, spread_null_key(F.col("_e_pat"), F.col("denial_id")) == p["patient_id"], "left")
+    return step3.select("denial_id", "claim_id", "denied_amount", "billing_id", "billed_amount",
+                        "encounter_id", "provider_id", "department", "patient_id", "gender")
 
 
 def _claims_per_encounter(claims: DataFrame, denied: str = DENIED) -> DataFrame:
