@@ -40,7 +40,17 @@ def py_reply(text):
             [t for t in tables if isinstance(t, str)][:6] if isinstance(tables, list) else [])
 
 
-def test_reply_json_extract(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def some_dir(request, data_root):
+    import os
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
+
+def test_reply_json_extract(spark, some_dir):
+    sf001 = some_dir
     answers = read_table(spark, sf001, "sql_answers").select("answer_id", "reply").toPandas()
     got = {r.answer_id: (r.parsed, r.sql, list(r.tables_to_profile))
            for r in pa.reply_json_extract(spark, sf001).collect()}
@@ -80,7 +90,8 @@ def py_table_refs(sql, catalog):
     return [(n, "warning" if len(n) <= 3 else "violation") for n in out]
 
 
-def test_sql_table_refs(spark, sf001):
+def test_sql_table_refs(spark, some_dir):
+    sf001 = some_dir
     answers = read_table(spark, sf001, "sql_answers").select("answer_id", "sql").toPandas()
     expected = sorted((r.answer_id, n, s) for r in answers.itertuples()
                       for n, s in py_table_refs(r.sql, HOSPITAL_TABLES))
@@ -109,7 +120,8 @@ def py_column_refs(sql, catalog):
     return out
 
 
-def test_sql_column_refs(spark, sf001):
+def test_sql_column_refs(spark, some_dir):
+    sf001 = some_dir
     catalog = pa.warehouse_catalog(spark, sf001)
     answers = read_table(spark, sf001, "sql_answers").select("answer_id", "sql").toPandas()
     expected = sorted((r.answer_id, t, c, tuple(s)) for r in answers.itertuples()
@@ -139,7 +151,8 @@ def py_route(content):
     return route, (prof_m.group(1) if route == "profile" else None), analytical
 
 
-def test_request_routing(spark, sf001):
+def test_request_routing(spark, some_dir):
+    sf001 = some_dir
     msgs = read_table(spark, sf001, "chat_messages").where("role = 'user'") \
         .dropDuplicates(["conv_id", "turn"]).select("conv_id", "turn", "content").toPandas()
     expected = {(r.conv_id, r.turn): py_route(r.content) for r in msgs.itertuples()}
