@@ -51,11 +51,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = available[args.job](spark, args.warehouse)
     if args.out:
-        writer = result.write.mode("overwrite")
+        from caredq.sources.exports import write_csv
+        from caredq.sources.tables import write_version
         if args.format == "csv":
-            writer.option("header", "true").option("escape", '"').csv(args.out)
+            path = write_csv(result, args.out)
         else:
-            getattr(writer, args.format)(args.out)
+            path = write_version(result, args.out, lambda w, p: getattr(w, args.format)(p))
+        print(f"written to {path}")
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -259,6 +259,6 @@ def upload_snapshot(df: DataFrame, label: str = UPLOAD_LABEL, preview_dir: str |
     """
     validate_upload(df)
     if preview_dir is not None:
-        upload_preview(df, preview_rows).write.mode("overwrite").option("header", "true") \
-            .option("escape", '"').csv(preview_dir)
+        from caredq.sources.exports import write_csv
+        write_csv(upload_preview(df, preview_rows), preview_dir)
     return upload_kpi(df, label, validate=False)

@@ -1,10 +1,9 @@
 """Duplicate detection, deduplication and keyed merges of claims tables.
 
-Stored tables that take merges are kept as numbered snapshots under one folder
-(``snapshot=000000``, ``snapshot=000001`` ...).  A merge reads the newest complete
-snapshot, writes the next one, and only a snapshot with a ``_SUCCESS`` marker is
-ever read, so a merge stopped half way leaves the previous table intact and a rerun
-produces the same result.
+Stored tables that take merges are versioned tables (``caredq.sources.tables``): a
+merge reads the newest complete version and writes the next one, so a merge
+stopped half way leaves the previous table intact and a rerun produces the same
+result.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SNAPSHOT_PREFIX = "snapshot="
+from caredq.sources import tables
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
@@ -28,53 +27,14 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def list_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    """``(number, path, complete)`` of each snapshot folder under ``root``, oldest first."""
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    out = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            try:
-                number = int(name[len(SNAPSHOT_PREFIX):])
-            except ValueError:
-                continue
-            path = status.getPath().toString()
-            marker = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-            out.append((number, path, bool(fs.exists(marker))))
-    return sorted(out)
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str]:
-    complete = [(n, p) for n, p, ok in list_snapshots(spark, root) if ok]
-    if not complete:
-        raise FileNotFoundError(f"no complete snapshot under {root}")
-    return complete[-1]
-
-
-def snapshot_path(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{number:06d}"
-
-
 def write_snapshot_table(df: DataFrame, root: str) -> str:
-    """Start a snapshot table at ``root`` with ``df`` as snapshot 0."""
-    path = snapshot_path(root, 0)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write ``df`` as the next version of the table at ``root``."""
+    return tables.write_parquet_version(df, root)
 
 
 def read_snapshot_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot of a snapshot table."""
-    _, path = latest_snapshot(spark, root)
-    return spark.read.parquet(path)
+    """The newest complete version of the table at ``root``."""
+    return tables.read_latest(spark, root)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -89,38 +49,45 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(b)
 
 
+BATCH_MARKER = "_batch"
+
+
+def _applied_batch(spark: SparkSession, version: str) -> str | None:
+    fs, marker = tables._fs(spark, version + "/" + BATCH_MARKER)
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
+def _mark_batch(spark: SparkSession, version: str, batch_id: str) -> None:
+    fs, marker = tables._fs(spark, version + "/" + BATCH_MARKER)
+    out = fs.create(marker, True)
+    try:
+        out.write(bytearray(batch_id.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def merge_into_snapshot_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
                               batch_id: str | None = None) -> str:
-    """Merge ``batch`` into the snapshot table at ``root``; returns the new snapshot path.
+    """Merge ``batch`` into the versioned table at ``root``; returns the new version's path.
 
-    The new snapshot is written beside the old one under a new number; an
-    incomplete snapshot left by a stopped run (no ``_SUCCESS``) is never read.  With ``batch_id``, a
-    batch already applied (recorded in ``_batch`` of the newest snapshot) is skipped.
+    The merged table is written as the next version beside the current one, so a
+    merge stopped half way leaves the current version in place.  With
+    ``batch_id``, a batch already applied (recorded with the newest version) is
+    skipped; applying the same batch again gives the same table in any case.
     """
-    number, current = latest_snapshot(spark, root)
-    if batch_id is not None:
-        fs, marker = _fs(spark, current + "/_batch")
-        if fs.exists(marker):
-            stream = fs.open(marker)
-            try:
-                applied = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-            finally:
-                stream.close()
-            if applied == batch_id:
-                return current
-    stored = spark.read.parquet(current)
-    merged = upsert(stored, batch, key)
-    # Past every existing folder, complete or not, so nothing earlier is touched.
-    highest = max(n for n, _, _ in list_snapshots(spark, root))
-    target = snapshot_path(root, highest + 1)
-    merged.write.mode("errorifexists").parquet(target)
+    _, current = tables.latest_version(spark, root)
+    if batch_id is not None and _applied_batch(spark, current) == batch_id:
+        return current
+    merged = upsert(spark.read.parquet(current), batch, key)
+    target = tables.write_parquet_version(merged, root)
     if batch_id is not None:
-        fs, marker = _fs(spark, target + "/_batch")
-        out = fs.create(marker, True)
-        try:
-            out.write(bytearray(batch_id.encode("utf-8")))
-        finally:
-            out.close()
+        _mark_batch(spark, target, batch_id)
     return target
 
 

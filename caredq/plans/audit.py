@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caredq.operators import sql_audit as au
 from caredq.session import work_dir
+from caredq.sources.tables import write_parquet_version
 from caredq.sources.warehouse import HOSPITAL_TABLES, catalog_columns, read_table, read_tables
 
 
@@ -69,9 +70,8 @@ def conversation_context(spark: SparkSession, folder: str) -> DataFrame:
 def sql_answer_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """All audits per answer in one pass, written out for review."""
     audit = au.answer_audit(read_table(spark, folder, "sql_answers"), warehouse_catalog(spark, folder))
-    target = out_dir or work_dir(spark, "sql-answer-audit")
-    audit.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    path = write_parquet_version(audit, out_dir or work_dir(spark, "sql-answer-audit"))
+    return spark.read.parquet(path)
 
 
 # ---- reference SQL ------------------------------------------------------------------

@@ -144,7 +144,7 @@ def department_costs(spark: SparkSession, warehouse: str) -> DataFrame:
 
 DEPARTMENT_COSTS_SQL = """
 WITH per_enc AS (SELECT encounter_id, sum(billed_amount) AS billed FROM claims_and_billing GROUP BY encounter_id)
-SELECT e.department, count(*) AS encounters, avg(p.billed::DOUBLE) AS avg_billed_per_encounter
+SELECT e.department, count(*) AS encounters, sum(p.billed)::DOUBLE / count(p.billed) AS avg_billed_per_encounter
 FROM encounters e JOIN per_enc p ON e.encounter_id = p.encounter_id
 WHERE e.department IS NOT NULL
 GROUP BY e.department ORDER BY avg_billed_per_encounter DESC NULLS LAST, e.department

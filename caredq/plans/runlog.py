@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caredq.operators import runlog as rl
+from caredq.sources.exports import write_csv
 from caredq.sources.runlog import append_run_log
 from caredq.sources.warehouse import read_table
 from caredq.session import work_dir
@@ -44,7 +45,7 @@ def log_filter_runs(spark: SparkSession, folder: str, flt: rl.RunFilter = LISTIN
                     csv_dir: str | None = None) -> DataFrame:
     """The filtered eleven-column run listing, also written as CSV with a header."""
     listing = rl.run_listing(_runs(spark, folder), flt)
-    listing.write.mode("overwrite").option("header", "true").csv(csv_dir or work_dir(spark, "run-listing"))
+    write_csv(listing, csv_dir or work_dir(spark, "run-listing"))
     return listing
 
 

@@ -19,6 +19,7 @@ from caredq.operators import scoring as sc
 from caredq.session import work_dir
 from caredq.sources import exports
 from caredq.sources.ingest import ingest, land_table, rebuild_warehouse
+from caredq.sources.tables import write_version
 from caredq.sources.warehouse import CORE_TABLES, HOSPITAL_TABLES, read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
@@ -26,9 +27,9 @@ log = logging.getLogger(__name__)
 
 def _land(spark: SparkSession, folder: str, name: str, out_dir: str | None) -> DataFrame:
     target = out_dir or work_dir(spark, f"{name}-typed")
-    rows = land_table(ingest(read_table(spark, folder, name)), target)
-    log.info("landed %s: %d rows written to %s", name, rows, target)
-    return spark.read.parquet(target)
+    path, rows = land_table(ingest(read_table(spark, folder, name)), target)
+    log.info("landed %s: %d rows written to %s", name, rows, path)
+    return spark.read.parquet(path)
 
 
 def claims_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -50,8 +51,8 @@ def warehouse_rebuild(spark: SparkSession, folder: str, target_dir: str | None =
 def claims_dedup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Claims with repeated deliveries removed, written as a table."""
     target = out_dir or work_dir(spark, "claims-dedup")
-    land_table(dedup.deduplicate(read_table(spark, folder, "claims_and_billing")), target)
-    return spark.read.parquet(target)
+    path, _ = land_table(dedup.deduplicate(read_table(spark, folder, "claims_and_billing")), target)
+    return spark.read.parquet(path)
 
 
 def dq_flagged_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -76,8 +77,8 @@ def dq_report_json(spark: SparkSession, folder: str, out_dir: str | None = None)
                 "dqi": card, "overall": sc.dqi_overall(card)}
     records = exports.json_records(sections)
     target = out_dir or work_dir(spark, "dq-report")
-    records.write.mode("overwrite").partitionBy("report").json(target)
-    return spark.read.schema("record string, report string").json(target).select("report", "record")
+    path = write_version(records, target, lambda w, p: w.partitionBy("report").json(p))
+    return spark.read.schema("record string, report string").json(path).select("report", "record")
 
 
 # Statements the read-only SQL job runs against the warehouse views: typical

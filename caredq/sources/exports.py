@@ -2,7 +2,8 @@
 
 CSV output has a header and quotes any field holding a comma, quote or line break,
 doubling embedded quotes (the common spreadsheet convention, rather than Spark's
-default backslash escape).  JSON output is one object per line.
+default backslash escape).  JSON output is one object per line.  Each write is a new
+version of the output folder (``caredq.sources.tables``).
 """
 
 from __future__ import annotations
@@ -12,25 +13,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caredq.sources.tables import latest_version, list_versions, write_version
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV folder with a header."""
-    (df.write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"')
-     .option("nullValue", "").csv(path))
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
-def read_csv(spark, path: str, schema=None) -> DataFrame:
-    """Read a CSV folder written by ``write_csv``."""
-    reader = spark.read.option("header", "true").option("quote", '"').option("escape", '"') \
-        .option("multiLine", "true")
+def write_csv(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of a CSV folder with a header; return its path."""
+    return write_version(df, root, lambda w, p: w.options(**CSV_OPTIONS).option("nullValue", "").csv(p))
+
+
+def read_csv(spark, root: str, schema=None) -> DataFrame:
+    """Read the newest version of a CSV folder written by ``write_csv`` (or a plain CSV folder)."""
+    path = latest_version(spark, root)[1] if any(ok for _, _, ok in list_versions(spark, root)) else root
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", write_nulls: bool = True) -> None:
-    """Write ``df`` as JSON lines; null fields are kept unless ``write_nulls`` is false."""
-    df.write.mode(mode).option("ignoreNullFields", str(not write_nulls).lower()).json(path)
+def write_json(df: DataFrame, root: str, write_nulls: bool = True) -> str:
+    """Write ``df`` as the next version of a JSON-lines folder; null fields are kept unless
+    ``write_nulls`` is false.  Returns the version's path."""
+    return write_version(df, root, lambda w, p: w.option("ignoreNullFields", str(not write_nulls).lower()).json(p))
 
 
 def json_records(sections: Mapping[str, DataFrame]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from caredq.functions.dates import DATE_COLUMNS, TIMESTAMP_COLUMNS, as_date, as_timestamp
 from caredq.session import path_exists
+from caredq.sources.tables import write_parquet_version
 from caredq.sources.warehouse import LOAD_TIME_COLUMN
 
 log = logging.getLogger(__name__)
@@ -80,13 +81,14 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def land_table(df: DataFrame, target: str) -> int:
-    """Write ``df`` as Parquet at ``target``, replacing any earlier copy; return rows written.
+def land_table(df: DataFrame, root: str) -> tuple[str, int]:
+    """Write ``df`` as the next version of the table at ``root``; return its path and rows written.
 
-    The count reads the written files (Parquet footers), not the source again.
+    The new version replaces earlier ones for readers once it is complete; nothing is
+    deleted.  The count reads the written files (Parquet footers), not the source again.
     """
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target).count()
+    path = write_parquet_version(df, root)
+    return path, df.sparkSession.read.parquet(path).count()
 
 
 REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
@@ -97,7 +99,7 @@ REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
 def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_dir: str,
                       source_root: str | None = None,
                       load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 4) -> DataFrame:
-    """Ingest every manifest entry into ``<target_dir>/<table>.parquet``, replacing it whole.
+    """Ingest every manifest entry into ``<target_dir>/<table>.parquet`` as a new version.
 
     A missing source is skipped with a warning (status ``missing``, no count); a
     missing ``source_root`` is an error.  Each table is written in parallel by
@@ -112,7 +114,8 @@ def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_d
             log.warning("source for %s not found at %s; skipped", name, source)
             return name, "missing", None
         typed = ingest(read_extract(spark, source), load_time)
-        return name, "loaded", land_table(typed, f"{target_dir.rstrip('/')}/{name}.parquet")
+        _, rows = land_table(typed, f"{target_dir.rstrip('/')}/{name}.parquet")
+        return name, "loaded", rows
 
     # Tables are independent, so their Spark jobs are submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_tables, len(manifest)))) as pool:

@@ -50,8 +50,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One warehouse table as a lazy DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    """One warehouse table as a lazy DataFrame.
+
+    A table written by caredq is a folder of versions; its newest complete version
+    is read.  Any other Parquet file or folder is read as it is.
+    """
+    from caredq.sources.tables import list_versions, read_latest
+    path = table_path(folder, name)
+    if any(done for _, _, done in list_versions(spark, path)):
+        return read_latest(spark, path)
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, names=HOSPITAL_TABLES) -> dict[str, DataFrame]:

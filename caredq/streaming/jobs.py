@@ -12,9 +12,8 @@ is skipped.
 * ``provider_stats`` keeps additive per-provider parts (count, latency sum, min,
   max, errors) and publishes the finished statistics.
 
-Complete results are written by ``foreachBatch`` into numbered snapshot folders
-(one per batch id); a replayed batch rewrites its own folder, and readers take the
-newest complete snapshot.
+Complete results are written by ``foreachBatch`` as new versions of a versioned
+table (``caredq.sources.tables``); readers take the newest complete version.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql.types import StructType
 from caredq.functions.dates import timestamp_column
 from caredq.operators import checks as chk
 from caredq.operators import runlog as rl
-from caredq.operators.dedup import list_snapshots, read_snapshot_table, snapshot_path
+from caredq.sources.tables import read_latest, write_parquet_version
 
 
 def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -39,11 +38,9 @@ def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int
 
 def _snapshot_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = {n for n, _, ok in list_snapshots(spark, table_dir) if ok}
-        if batch_id in done:  # a replayed batch that already landed
-            return
-        batch.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_id))
+        # Each batch's complete result becomes the table's next version; a replayed
+        # batch writes the same result once more.
+        write_parquet_version(batch, table_dir)
     return write
 
 
@@ -79,7 +76,7 @@ def start_denial_trend(spark: SparkSession, source_dir: str, schema: StructType,
 
 def read_denial_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current trend with its denial rate, in month order."""
-    parts = read_snapshot_table(spark, table_dir)
+    parts = read_latest(spark, table_dir)
     return parts.select("month", "total_claims", "denied_claims",
                         (F.col("denied_claims") / F.col("total_claims")).alias("denial_rate")).orderBy("month")
 
@@ -115,4 +112,4 @@ def start_provider_stats(spark: SparkSession, source_dir: str, schema: StructTyp
 
 
 def read_provider_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    return rl.provider_stats_finish(read_snapshot_table(spark, table_dir)).orderBy("provider")
+    return rl.provider_stats_finish(read_latest(spark, table_dir)).orderBy("provider")

@@ -55,12 +55,12 @@ def test_rebuild_skips_missing_and_fails_without_root(spark, scratch, sf0001):
 def test_csv_export_round_trip(spark, scratch):
     df = spark.createDataFrame([("a,b", 'q"uote', "line\nbreak", None), ("007", "", "x", "y")],
                                "c1 string, c2 string, c3 string, c4 string")
-    exports.write_csv(df, f"{scratch}/out")
+    written = exports.write_csv(df, f"{scratch}/out")
     back = exports.read_csv(spark, f"{scratch}/out", schema=df.schema)
     assert sorted(back.collect()) == sorted(df.collect()) or \
         sorted(tuple(v or "" for v in r) for r in back.collect()) == sorted(tuple(v or "" for v in r) for r in df.collect())
-    text = "".join(open(os.path.join(f"{scratch}/out", f)).read() for f in os.listdir(f"{scratch}/out")
-                   if f.endswith(".csv"))
+    folder = written.replace("file:", "")
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".csv"))
     assert '"a,b"' in text and '"q""uote"' in text
 
 
