@@ -7,6 +7,7 @@ never concentrates raw rows in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,21 +97,39 @@ def billed_sample(claims: DataFrame, n: int = 3000, seed: int = 42,
                   value_col: str = "billed_amount") -> DataFrame:
     """A repeatable uniform sample of ``min(n, m)`` non-null amounts, sorted ascending.
 
-    Each row gets a hash of the seed and its whole content as its random key and the
-    ``n`` smallest keys win: exact size, no dependence on partitioning, and each
-    partition keeps only its own best ``n`` before the final merge.
+    Each row gets a 64-bit hash of the seed and its whole content as its random key,
+    and the ``n`` smallest keys win: exact size and no dependence on partitioning.
+    Because the keys are uniform, rows whose key lies above a threshold sized for
+    about ``n`` survivors (with a wide margin, checked by a count and widened if
+    short) can be dropped first, so the final top-``n`` merge sees about ``n`` rows
+    however many partitions the table has.
     """
     cols = [F.col(f"`{c}`") for c in claims.columns]
     keyed = (claims.where(F.col(value_col).isNotNull())
              .select(F.col(value_col).cast("double").alias(value_col),
                      F.xxhash64(F.lit(seed), *cols).alias("_k")))
+    m = keyed.count()
+    want = min(n, m)
+    survivors = keyed
+    margin = 10.0
+    while want > 0:
+        fraction = (want + margin * math.sqrt(want) + 100) / m
+        if fraction >= 1:
+            survivors = keyed
+            break
+        threshold = int(-(2 ** 63) + fraction * (2 ** 64))
+        candidate = keyed.where(F.col("_k") < F.lit(threshold))
+        if candidate.count() >= want:
+            survivors = candidate
+            break
+        margin *= 4
     if n <= TOP_K_MAX:
-        picked = keyed.orderBy("_k", value_col).limit(n)
+        picked = survivors.orderBy("_k", value_col).limit(n)
     else:
         # Too many rows to hold per task: number the rows in key order across
         # range partitions and keep the first n.
         from caredq.operators.sequence import number_rows
-        picked = number_rows(keyed, [F.col("_k"), F.col(value_col)], "_seq").where(F.col("_seq") <= n)
+        picked = number_rows(survivors, [F.col("_k"), F.col(value_col)], "_seq").where(F.col("_seq") <= n)
     return picked.select(value_col).orderBy(value_col)
 
 

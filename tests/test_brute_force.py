@@ -275,3 +275,14 @@ def test_context_buckets_do_not_change_history(spark, sf001, duck001, bucket_row
     msgs = read_table(spark, sf001, "chat_messages")
     assert_same(au.conversation_context(msgs, bucket_rows=bucket_rows).toPandas(),
                 duck001.sql(pa.CONVERSATION_CONTEXT_SQL).df())
+
+
+@pytest.mark.parametrize("n", [1, 50, 3000])
+def test_sample_equals_smallest_keys(spark, sf001, n):
+    from pyspark.sql import functions as F
+    claims = read_table(spark, sf001, "claims_and_billing")
+    keys = claims.where("billed_amount is not null").select(
+        F.col("billed_amount").cast("double").alias("v"),
+        F.xxhash64(F.lit(42), *[F.col(c) for c in claims.columns]).alias("k")).toPandas()
+    expected = sorted(keys.sort_values(["k", "v"]).head(n).v.tolist())
+    assert [r[0] for r in ops.billed_sample(claims, n=n, seed=42).collect()] == expected
