@@ -80,17 +80,41 @@ def related_join(tables: Mapping[str, DataFrame], path: Sequence[str],
 def broken_references(tables: Mapping[str, DataFrame], edges: Sequence[Edge] = EDGES) -> DataFrame:
     """Per edge: child rows, rows with a null key, and rows whose key no parent has.
 
-    Each edge is one per-key aggregate of the child joined to the distinct parent
-    keys; the edges run as branches of one union.
+    Each child table is counted per key (a hot key collapses map-side).  Edges that
+    point at the same parent column share one join with that parent's distinct keys,
+    so a parent referenced by five tables is deduplicated and joined once.
     """
+    spark = next(iter(tables.values())).sparkSession
+    by_parent: dict[tuple[str, str], list[tuple[int, Edge]]] = {}
+    for i, e in enumerate(edges):
+        by_parent.setdefault((e.parent_table, e.parent_column), []).append((i, e))
     parts = []
-    for e in edges:
-        counts = orphan_count(tables[e.child_table], tables[e.parent_table], e.child_column, e.parent_column)
-        parts.append(counts.select(
-            F.lit(e.child_table).alias("child_table"), F.lit(e.child_column).alias("child_column"),
-            F.lit(e.parent_table).alias("parent_table"), F.lit(e.parent_column).alias("parent_column"),
-            "child_rows", "null_keys", "orphan_rows"))
-    return _union_all(parts)
+    for (parent_table, parent_column), group in by_parent.items():
+        per_key = _union_all([
+            tables[e.child_table].groupBy(F.col(e.child_column).cast("string").alias("_k"))
+            .agg(F.count(F.lit(1)).alias("_n")).withColumn("_edge", F.lit(i))
+            for i, e in group])
+        parents = (tables[parent_table].select(F.col(parent_column).cast("string").alias("_k"))
+                   .where(F.col("_k").isNotNull()).distinct().withColumn("_found", F.lit(True)))
+        joined = per_key.join(parents, "_k", "left")
+        parts.append(joined.groupBy("_edge").agg(
+            F.sum("_n").alias("child_rows"),
+            F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("null_keys"),
+            F.sum(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.col("_n"))).alias("orphan_rows")))
+    counts = _union_all(parts)
+
+    def name(field: str) -> Column:
+        return F.element_at(F.array(*[F.lit(getattr(e, field)) for e in edges]), F.col("_edge") + 1)
+
+    zero = F.lit(0).cast("long")
+    every_edge = spark.range(len(edges)).select(F.col("id").cast("int").alias("_edge"))
+    return (every_edge.join(counts, "_edge", "left")
+            .select(name("child_table").alias("child_table"), name("child_column").alias("child_column"),
+                    name("parent_table").alias("parent_table"), name("parent_column").alias("parent_column"),
+                    F.coalesce(F.col("child_rows"), zero).cast("long").alias("child_rows"),
+                    F.coalesce(F.col("null_keys"), zero).cast("long").alias("null_keys"),
+                    F.coalesce(F.col("orphan_rows"), zero).cast("long").alias("orphan_rows"))
+            .orderBy("_edge"))
 
 
 # Prefix of the stand-in keys given to null join keys; no real key starts with it.
