@@ -38,11 +38,19 @@ class SqlOutcome:
     hints: list[str] = field(default_factory=list)
 
 
+def check_statements(spark: SparkSession, statements: list[str]) -> list[tuple[str, str]]:
+    """``(statement policy, join policy)`` for each statement, evaluated in one pass."""
+    if not statements:
+        return []
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(statements)], "i int, sql string")
+    rows = df.select("i", statement_policy("sql").alias("p"), join_policy("sql").alias("j")).collect()
+    by_index = {r["i"]: (r["p"], r["j"]) for r in rows}
+    return [by_index[i] for i in range(len(statements))]
+
+
 def check_statement(spark: SparkSession, sql: str) -> tuple[str, str]:
     """``(statement policy, join policy)`` for one statement."""
-    row = spark.range(1).select(statement_policy(F.lit(sql)).alias("p"),
-                                join_policy(F.lit(sql)).alias("j")).first()
-    return row["p"], row["j"]
+    return check_statements(spark, [sql])[0]
 
 
 def _hints(spark: SparkSession, err: AnalysisException) -> list[str]:
@@ -58,13 +66,14 @@ def _hints(spark: SparkSession, err: AnalysisException) -> list[str]:
 
 
 def run_readonly_sql(spark: SparkSession, sql: str, max_rows: int = 500,
-                     count_rows: bool = True) -> SqlOutcome:
+                     count_rows: bool = True, checked: tuple[str, str] | None = None) -> SqlOutcome:
     """Check and run one SELECT or WITH statement.
 
     On success the outcome holds the lazy result, its full row count (a distributed
     count; skipped when ``count_rows`` is false) and up to ``max_rows`` preview rows.
+    ``checked`` passes policies already evaluated with ``check_statements``.
     """
-    policy, joins = check_statement(spark, sql or "")
+    policy, joins = checked or check_statement(spark, sql or "")
     if policy != "OK":
         msg = "empty statement" if policy == SQL_EMPTY else "only single read-only SELECT or WITH statements run"
         return SqlOutcome(False, policy, msg)

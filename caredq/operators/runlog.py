@@ -152,14 +152,14 @@ def latency_series(run_rows: DataFrame) -> DataFrame:
     base = run_rows.where(F.col("total_latency_s").isNotNull()) \
         .select("run_id", "dt", "total_latency_s", "provider", "model")
     return number_rows(base, _run_order()).select("seq", "run_id", "dt", "total_latency_s",
-                                                      "provider", "model")
+                                                  "provider", "model").orderBy("seq")
 
 
 def token_series(run_rows: DataFrame) -> DataFrame:
     """Runs reporting both token counts, in time order, numbered from 1."""
     base = run_rows.where(F.col("tokens_in").isNotNull() & F.col("tokens_out").isNotNull()) \
         .select("run_id", "dt", "tokens_in", "tokens_out")
-    return number_rows(base, _run_order()).select("seq", "run_id", "dt", "tokens_in", "tokens_out")
+    return number_rows(base, _run_order()).select("seq", "run_id", "dt", "tokens_in", "tokens_out").orderBy("seq")
 
 
 def token_stats(run_rows: DataFrame) -> DataFrame:

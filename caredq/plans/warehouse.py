@@ -111,7 +111,9 @@ def readonly_sql(spark: SparkSession, folder: str, statements=SAMPLE_STATEMENTS,
                  max_rows: int = 500) -> DataFrame:
     """Run each statement under the read-only guard: row count and preview, or a typed error."""
     register_views(spark, folder)
-    rows = [readonly.outcome_row(s, readonly.run_readonly_sql(spark, s, max_rows)) for s in statements]
+    checks = readonly.check_statements(spark, [s or "" for s in statements])
+    rows = [readonly.outcome_row(s, readonly.run_readonly_sql(spark, s, max_rows, checked=c))
+            for s, c in zip(statements, checks)]
     return spark.createDataFrame(rows, readonly.OUTCOME_SCHEMA)
 
 
