@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caredq.operators.sql_audit import join_policy, statement_policy
 
