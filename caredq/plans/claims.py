@@ -33,9 +33,12 @@ GROUP BY 1 ORDER BY 1
 """
 
 
-def billing_histogram(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Ten equal-width bins of billed amounts."""
-    return ops.equal_width_histogram(read_table(spark, warehouse, "claims_and_billing"), "billed_amount")
+def billing_histogram(spark: SparkSession, warehouse: str, sample_size: int | None = None) -> DataFrame:
+    """Ten equal-width bins of billed amounts (of a repeatable sample when ``sample_size`` is given)."""
+    claims = read_table(spark, warehouse, "claims_and_billing")
+    if sample_size is not None:
+        claims = ops.billed_sample(claims, n=sample_size)
+    return ops.equal_width_histogram(claims, "billed_amount")
 
 
 def _histogram_sql(table: str, column: str) -> str:

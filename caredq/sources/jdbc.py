@@ -18,11 +18,16 @@ LIVE_CLAIM_COLUMNS = ("billing_id", "patient_id", "encounter_id", "insurance_pro
 
 def read_jdbc_slices(spark: SparkSession, url: str, table: str, slice_column: str, lower: int, upper: int,
                      slices: int, properties: Mapping[str, str] | None = None,
-                     columns: Sequence[str] = LIVE_CLAIM_COLUMNS) -> DataFrame:
-    """``table`` read in ``slices`` ranges of ``slice_column`` between ``lower`` and ``upper``."""
+                     columns: Sequence[str] = LIVE_CLAIM_COLUMNS, limit: int | None = None) -> DataFrame:
+    """``table`` read in ``slices`` ranges of ``slice_column`` between ``lower`` and ``upper``.
+
+    ``limit`` keeps only the first rows in ``slice_column`` order (pushed to the
+    database where the dialect allows); by default the whole table is read.
+    """
     df = spark.read.jdbc(url, table, column=slice_column, lowerBound=lower, upperBound=upper,
                          numPartitions=slices, properties=dict(properties or {}))
-    return df.select(*columns)
+    out = df.select(*columns)
+    return out.orderBy(slice_column).limit(limit) if limit is not None else out
 
 
 def read_jdbc_predicates(spark: SparkSession, url: str, table: str, predicates: Sequence[str],
