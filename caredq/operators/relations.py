@@ -202,20 +202,28 @@ def department_costs(encounters: DataFrame, claims: DataFrame) -> DataFrame:
         .orderBy(F.col("avg_billed_per_encounter").desc_nulls_last(), F.col("department")))
 
 
-def provider_distinct_counts_approx(encounters: DataFrame, claims: DataFrame,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct encounters, claims and patients per provider (HyperLogLog++).
+def provider_distinct_counts_approx(encounters: DataFrame, claims: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct encounters, claims and patients per provider (HyperLogLog sketches).
 
-    Encounters are left-joined to claims; each provider keeps a fixed-size sketch
-    per count, merged across partitions, so memory does not grow with the data.
+    Claims are first reduced to one mergeable sketch of billing ids per encounter,
+    so the join carries one row per encounter and a claim-heavy encounter is
+    combined map-side; sketches are then unioned per provider.  With ``lg_k`` 14
+    the relative standard error is under 1%.
     """
+    per_enc = (claims.where(F.col("encounter_id").isNotNull())
+               .groupBy(F.col("encounter_id").alias("_enc"))
+               .agg(F.hll_sketch_agg("billing_id", lg_k).alias("_claims")))
     enc = encounters.select("encounter_id", "provider_id", "patient_id")
-    cl = claims.select(F.col("encounter_id").alias("_enc"), "billing_id")
-    joined = enc.join(cl, enc["encounter_id"] == cl["_enc"], "left")
-    return joined.groupBy("provider_id").agg(
-        F.approx_count_distinct("encounter_id", rsd).cast("double").alias("encounters_approx"),
-        F.approx_count_distinct("billing_id", rsd).cast("double").alias("claims_approx"),
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_approx"))
+    joined = enc.join(per_enc, enc["encounter_id"] == per_enc["_enc"], "left")
+    agg = joined.groupBy("provider_id").agg(
+        F.hll_sketch_agg("encounter_id", lg_k).alias("_e"),
+        F.hll_union_agg("_claims", True).alias("_c"),
+        F.hll_sketch_agg("patient_id", lg_k).alias("_p"))
+    return agg.select(
+        "provider_id",
+        F.hll_sketch_estimate("_e").cast("double").alias("encounters_approx"),
+        F.coalesce(F.hll_sketch_estimate("_c"), F.lit(0)).cast("double").alias("claims_approx"),
+        F.hll_sketch_estimate("_p").cast("double").alias("patients_approx"))
 
 
 def source_reconcile(sources: Mapping[str, DataFrame]) -> DataFrame:

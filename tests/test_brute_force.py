@@ -185,7 +185,8 @@ def test_quantiles_rank_law(spark, sf001):
         assert min(abs(r - row.q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_distinct_counts_within_five_percent(spark, sf001):
+def test_distinct_counts_within_five_percent(spark, some_dir):
+    sf001 = some_dir
     enc = read_table(spark, sf001, "encounters").toPandas()
     cl = read_table(spark, sf001, "claims_and_billing").toPandas()
     joined = enc.merge(cl[["encounter_id", "billing_id"]], on="encounter_id", how="left")
