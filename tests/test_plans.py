@@ -47,3 +47,29 @@ def test_scores_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == sorted(pq.dq_scorecard(spark, sf001).collect())
+
+
+def test_orphan_listing_does_not_shuffle_encounters(spark, sf001):
+    text = plan_text(pq.orphan_encounters(spark, sf001))
+    assert "BroadcastHashJoin" in text
+    shuffles = [line for line in text.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert not shuffles
+
+
+def test_trend_reads_only_two_columns(spark, sf001):
+    text = plan_text(pc.denial_trend(spark, sf001))
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema.startswith("struct<claim_billing_date:string,claim_status:string>")
+
+
+def test_scorecard_scans_each_table_for_stats_once(spark, sf001):
+    text = plan_text(pq.dq_scorecard(spark, sf001))
+    full_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "registration_date" in line]
+    assert len(full_scans) == 1  # patients, all columns, once
+
+
+def test_context_window_is_bucketed(spark, sf001):
+    from caredq.plans import audit as pa
+    text = pa.conversation_context(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    window_lines = [line for line in text.splitlines() if "Window [" in line]
+    assert window_lines and all("_bucket" in line for line in window_lines)
