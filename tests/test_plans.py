@@ -72,4 +72,7 @@ def test_context_window_is_bucketed(spark, sf001):
     from caredq.plans import audit as pa
     text = pa.conversation_context(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     window_lines = [line for line in text.splitlines() if "Window [" in line]
-    assert window_lines and all("_bucket" in line for line in window_lines)
+    history = [line for line in window_lines if "collect_list" in line]
+    assert history and all("windowspecdefinition(_bucket" in line for line in history)
+    # The only other window runs over one row per partition (the numbering offsets).
+    assert all("_part" in line for line in window_lines if line not in history)
