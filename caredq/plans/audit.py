@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caredq.operators import sql_audit as au
 from caredq.session import work_dir
 from caredq.sources.tables import write_parquet_version
-from caredq.sources.warehouse import HOSPITAL_TABLES, catalog_columns, read_table, read_tables
+from caredq.sources.warehouse import HOSPITAL_COLUMNS, HOSPITAL_TABLES, catalog_columns, read_table, read_tables
 
 
 def warehouse_catalog(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -148,3 +148,74 @@ h AS (SELECT conv_id, turn, role,
       FROM n)
 SELECT conv_id, turn, coalesce(array_to_string(hist, chr(10)), '') AS history FROM h WHERE role = 'user'
 """
+
+
+_NW = "[^a-z0-9_]"
+_BLANKED = ("lower(regexp_replace(regexp_replace(coalesce(sql, ''), '''[^'']*''', '''''', 'g'), "
+            "'\"[^\"]*\"', '\"\"', 'g'))")
+_CTES = (f"CASE WHEN regexp_matches(t, '(^|{_NW})(with)($|{_NW})') "
+         f"THEN regexp_extract_all(t, '(^|{_NW})([a-z_][a-z0-9_]*){_WS}+as{_WS}*\\(', 2) ELSE [] END")
+_CATALOG_TABLES = ", ".join(f"'{t}'" for t in HOSPITAL_TABLES)
+_CATALOG_ROWS = ", ".join(f"('{t}', '{c}')" for t in HOSPITAL_TABLES
+                          for c in (*HOSPITAL_COLUMNS[t], "_etl_loaded_at"))
+
+_TABLE_NAMES_SQL = f"""
+WITH b AS (SELECT answer_id, {_BLANKED} AS t FROM sql_answers),
+c AS (SELECT answer_id, regexp_replace(t, 'extract{_WS}*\\([^)]*\\)', ' ', 'g') AS nx, {_CTES} AS ctes FROM b),
+d AS (SELECT answer_id, unnest(list_distinct(list_filter(
+         regexp_extract_all(nx, '(^|{_NW})(from|join){_WS}+([a-z_][a-z0-9_]*)', 3),
+         lambda n: NOT list_contains(['select', 'where', 'on', 'lateral', 'unnest', 'values'], n)
+                   AND NOT list_contains(ctes, n)))) AS table_name FROM c)
+SELECT DISTINCT answer_id, table_name, CASE WHEN length(table_name) <= 3 THEN 'warning' ELSE 'violation' END AS severity
+FROM d WHERE table_name NOT IN ({_CATALOG_TABLES})
+"""
+
+SQL_TABLE_REFS_SQL = _TABLE_NAMES_SQL
+
+SQL_COLUMN_REFS_SQL = f"""
+WITH cat AS (SELECT t, list_sort(list(c)) AS cols FROM (VALUES {_CATALOG_ROWS}) v(t, c) GROUP BY t),
+b AS (SELECT answer_id, {_BLANKED} AS t FROM sql_answers),
+c AS (SELECT answer_id, {_CTES} AS ctes,
+             unnest(list_zip(regexp_extract_all(t, '([a-z0-9_]+)\\.([a-z0-9_]+)', 1),
+                             regexp_extract_all(t, '([a-z0-9_]+)\\.([a-z0-9_]+)', 2))) AS p FROM b),
+d AS (SELECT DISTINCT answer_id, p[1] AS table_name, p[2] AS column_name, ctes FROM c)
+SELECT d.answer_id, d.table_name, d.column_name,
+       CASE WHEN len(list_filter(cat.cols, lambda x: contains(x, d.column_name) OR contains(d.column_name, x))) > 0
+            THEN list_filter(cat.cols, lambda x: contains(x, d.column_name) OR contains(d.column_name, x))[1:3]
+            ELSE cat.cols[1:10] END AS suggestions
+FROM d JOIN cat ON cat.t = d.table_name
+WHERE NOT list_contains(d.ctes, d.table_name) AND NOT list_contains(cat.cols, d.column_name)
+"""
+
+_UW = "[\\p{L}\\p{N}_]"
+_NUW = "[^\\p{L}\\p{N}_]"
+
+REQUEST_ROUTING_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_messages WHERE role = 'user'),
+m AS (SELECT conv_id, turn, lower(regexp_replace(coalesce(content, ''), '^{_WS}+|{_WS}+$', '', 'g')) AS m FROM d),
+r AS (SELECT conv_id, turn, m,
+        CASE WHEN regexp_matches(m, '^((type|cat|dir|ls|pwd)($|{_NUW})|ollama )') THEN 'shell'
+             WHEN regexp_matches(m, '(^|{_NUW})(list|show){_WS}+tables($|{_NUW})') OR m = 'tables' THEN 'list_tables'
+             WHEN regexp_matches(m, '(^|{_NUW})profile{_WS}+(the{_WS}+)?{_UW}+{_WS}+table($|{_NUW})') THEN 'profile'
+             WHEN regexp_matches(m, '(^|{_NUW})(schema|columns|list{_WS}+columns)($|{_NUW})') THEN 'schema'
+             ELSE 'question' END AS route
+      FROM m)
+SELECT conv_id, turn, route,
+       CASE WHEN route = 'profile'
+            THEN regexp_extract(m, '(^|{_NUW})profile{_WS}+(the{_WS}+)?({_UW}+){_WS}+table($|{_NUW})', 3) END AS profile_table,
+       regexp_matches(m, '(^|{_NUW})(by{_WS}+month|trend|trends|count|counts|list|top|table{_WS}+format|show)($|{_NUW})') AS analytical
+FROM r
+"""
+
+SQL_ANSWER_AUDIT_SQL = f"""
+WITH p AS ({SQL_STATEMENT_POLICY_SQL}), j AS ({SQL_JOIN_POLICY_SQL}), c AS ({ANSWER_CONFIDENCE_SQL}),
+t AS (SELECT answer_id, count(*) FILTER (WHERE severity = 'violation') AS bad_tables,
+             count(*) FILTER (WHERE severity = 'warning') AS alias_warnings FROM ({SQL_TABLE_REFS_SQL}) GROUP BY answer_id),
+k AS (SELECT answer_id, count(*) AS bad_columns FROM ({SQL_COLUMN_REFS_SQL}) GROUP BY answer_id)
+SELECT a.answer_id, p.policy, j.join_policy, coalesce(t.bad_tables, 0) AS bad_tables,
+       coalesce(t.alias_warnings, 0) AS alias_warnings, coalesce(k.bad_columns, 0) AS bad_columns,
+       c.confidence, c.label,
+       p.policy = 'OK' AND j.join_policy = 'OK' AND coalesce(t.bad_tables, 0) = 0 AND coalesce(k.bad_columns, 0) = 0 AS valid
+FROM sql_answers a JOIN p USING (answer_id) JOIN j USING (answer_id) JOIN c USING (answer_id)
+LEFT JOIN t USING (answer_id) LEFT JOIN k USING (answer_id)
+"""

@@ -344,3 +344,45 @@ UNION ALL SELECT 'invalid_cpt', 'procedures', count(*) FROM ({INVALID_CPT_SQL})
 UNION ALL SELECT 'invalid_insurer', 'claims_and_billing', count(*) FROM ({INVALID_INSURER_SQL})
 """
 DQ_FLAGGED_EXPORT_SQL = CHECK_SUMMARY_SQL
+
+
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, count(*) AS row_count, "
+    f"count(*) - count({c}) AS null_count FROM {t}"
+    for t in HOSPITAL_TABLES for i, c in enumerate(HOSPITAL_COLUMNS[t]))
+
+# Integer and decimal columns of the hospital tables as landed (no floating columns).
+NUMERIC_COLUMNS = {
+    "patients": ("age",), "providers": ("years_experience",), "encounters": ("length_of_stay",),
+    "claims_and_billing": ("billed_amount", "paid_amount"), "denials": ("denied_amount",),
+    "procedures": ("procedure_cost",), "medications": ("cost",),
+}
+
+PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, min({c})::DOUBLE AS min_value, "
+    f"max({c})::DOUBLE AS max_value, sum({c})::DOUBLE / count({c}) AS mean_value FROM {t}"
+    for t, cols in NUMERIC_COLUMNS.items() for c in cols)
+
+_CONTRACT_ERRORS = """list_filter([
+    CASE WHEN billing_id IS NULL THEN 'billing_id: missing' END,
+    CASE WHEN patient_id IS NULL THEN 'patient_id: missing' END,
+    CASE WHEN encounter_id IS NULL THEN 'encounter_id: missing' END,
+    CASE WHEN insurance_provider IS NULL THEN 'insurance_provider: missing' END,
+    CASE WHEN claim_status IS NULL THEN 'claim_status: missing' END,
+    CASE WHEN billed_amount IS NULL THEN 'billed_amount: missing' WHEN billed_amount < 0 THEN 'billed_amount: negative' END,
+    CASE WHEN paid_amount IS NULL THEN 'paid_amount: missing' WHEN paid_amount < 0 THEN 'paid_amount: negative' END
+  ], lambda x: x IS NOT NULL)"""
+
+CLAIM_CONTRACT_VIOLATIONS_SQL = f"""
+SELECT billing_id, errors FROM (SELECT billing_id, {_CONTRACT_ERRORS} AS errors FROM claims_and_billing)
+WHERE len(errors) > 0
+"""
+
+CLAIM_CONTRACT_SUMMARY_SQL = f"""
+WITH e AS (SELECT billing_id, {_CONTRACT_ERRORS} AS errors FROM claims_and_billing),
+top5 AS (SELECT billing_id, coalesce(billing_id, 'None') || ': ' || array_to_string(errors, '; ') AS msg
+         FROM e WHERE len(errors) > 0 ORDER BY billing_id NULLS LAST LIMIT 5)
+SELECT count(*) FILTER (WHERE len(errors) = 0) AS rows_ok, count(*) FILTER (WHERE len(errors) > 0) AS rows_failed,
+       (SELECT coalesce(list(msg ORDER BY billing_id, msg), []) FROM top5) AS examples
+FROM e
+"""

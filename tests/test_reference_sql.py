@@ -29,7 +29,9 @@ ODD_CASES = ("denial_trend", "billing_histogram", "los_histogram", "cost_per_enc
              "department_costs", "denial_claim_chain", "dq_scorecard", "dq_overall", "orphan_encounters",
              "age_dob_mismatch", "broken_references", "dq_scorecard_all_tables", "log_latency_series",
              "log_provider_stats", "answer_confidence", "conversation_context", "prompt_fingerprint_counts",
-             "claims_ingest", "run_log_rollup", "check_summary")
+             "claims_ingest", "run_log_rollup", "check_summary", "sql_table_refs", "sql_column_refs",
+             "request_routing", "sql_answer_audit", "claim_contract_violations", "claim_contract_summary",
+             "profile_nulls", "profile_numeric")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
