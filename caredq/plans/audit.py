@@ -219,3 +219,24 @@ SELECT a.answer_id, p.policy, j.join_policy, coalesce(t.bad_tables, 0) AS bad_ta
 FROM sql_answers a JOIN p USING (answer_id) JOIN j USING (answer_id) JOIN c USING (answer_id)
 LEFT JOIN t USING (answer_id) LEFT JOIN k USING (answer_id)
 """
+
+REPLY_JSON_EXTRACT_SQL = f"""
+WITH b AS (SELECT answer_id, regexp_replace(reply, '^{_WS}+|{_WS}+$', '', 'g') AS r FROM sql_answers),
+s AS (SELECT answer_id, r, instr(r, '{{') AS first_open, length(r) - instr(reverse(r), '}}') + 1 AS last_close FROM b),
+j AS (SELECT answer_id,
+        CASE WHEN json_valid(r) THEN r
+             WHEN first_open > 0 AND instr(r, '}}') > 0 AND last_close > first_open
+                  AND json_valid(substr(r, first_open, last_close - first_open + 1))
+             THEN substr(r, first_open, last_close - first_open + 1) END AS j
+      FROM s),
+o AS (SELECT answer_id, CASE WHEN json_type(j::JSON) = 'OBJECT' THEN j::JSON END AS obj FROM j)
+SELECT answer_id, obj IS NOT NULL AS parsed,
+       CASE WHEN json_type(obj, '$.sql') = 'VARCHAR'
+            THEN regexp_replace(json_extract_string(obj, '$.sql'), '^{_WS}+|{_WS}+$', '', 'g') END AS sql,
+       CASE WHEN json_type(obj, '$.tables_to_profile') = 'ARRAY'
+            THEN list_transform(list_filter(json_extract(obj, '$.tables_to_profile[*]'),
+                                            lambda x: json_type(x) = 'VARCHAR'),
+                                lambda x: json_extract_string(x, '$'))[1:6]
+            ELSE [] END AS tables_to_profile
+FROM o
+"""

@@ -31,7 +31,7 @@ ODD_CASES = ("denial_trend", "billing_histogram", "los_histogram", "cost_per_enc
              "log_provider_stats", "answer_confidence", "conversation_context", "prompt_fingerprint_counts",
              "claims_ingest", "run_log_rollup", "check_summary", "sql_table_refs", "sql_column_refs",
              "request_routing", "sql_answer_audit", "claim_contract_violations", "claim_contract_summary",
-             "profile_nulls", "profile_numeric")
+             "profile_nulls", "profile_numeric", "reply_json_extract")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
