@@ -64,16 +64,17 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 10) ->
     edges = F.transform(F.sequence(F.lit(0), F.lit(bins)), lambda k: F.when(k == 0, lo - adjust)
                         .when(k == bins, hi).otherwise(lo + k.cast("double") * step))
     info = stats.select(F.struct(edges.alias("edges"), F.col("n").alias("n")).alias("s")).scalar()
-    edge_list = info["edges"]
+    # The scalar is bound to a column once per branch and read from there.
+    with_edges = v.withColumn("_edges", info["edges"])
     bucket = F.lit(1)
     for k in range(2, bins + 1):  # inner edges are elements 2..bins (1-based)
-        bucket = bucket + F.when(F.element_at(edge_list, k) < F.col("v"), 1).otherwise(0)
-    counts = v.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bucket"))
-    lower = F.element_at(info["edges"], F.col("bucket"))
-    upper = F.element_at(info["edges"], F.col("bucket") + 1)
-    return (frame.where(info["n"] > 0)
-            .join(counts, "bucket", "left")
+        bucket = bucket + F.when(F.element_at(F.col("_edges"), k) < F.col("v"), 1).otherwise(0)
+    counts = with_edges.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    frame = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bucket"))
+             .withColumn("_info", info).where(F.col("_info.n") > 0))
+    lower = F.element_at(F.col("_info.edges"), F.col("bucket"))
+    upper = F.element_at(F.col("_info.edges"), F.col("bucket") + 1)
+    return (frame.join(counts, "bucket", "left")
             .select("bucket", lower.alias("lower"), upper.alias("upper"),
                     F.format_string("(%.3f, %.3f]", lower, upper).alias("bucket_label"),
                     F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("cnt"))
@@ -231,7 +232,8 @@ def kpi_compare(baseline: DataFrame, user: DataFrame) -> DataFrame:
     """Both snapshots side by side with user-minus-baseline deltas (one row each in, one out)."""
     b = checked_snapshot(baseline, "baseline")
     u = checked_snapshot(user, "user")
-    uv = u.select(F.struct(*u.columns).alias("u")).scalar()
+    b = b.withColumn("_u", u.select(F.struct(*u.columns).alias("u")).scalar())
+    uv = F.col("_u")
     return b.select(
         "baseline_label", "baseline_billed", "baseline_paid", "baseline_denial_rate",
         uv["user_label"].alias("user_label"), uv["user_billed"].alias("user_billed"),
