@@ -5,6 +5,11 @@ Extracts carry dates as text, mostly day-first (``DD-MM-YYYY``, billing times as
 spaces, as ``d-M-yyyy`` or ``yyyy-M-d``, optionally followed by ``H:mm`` or
 ``H:mm:ss``.  Anything else, including impossible dates such as 31 February,
 becomes null.  Columns that are already dates or timestamps pass through.
+
+Each text is matched against the shape of every layout with a regular expression
+first, and only the one layout whose shape fits is parsed.  A failed parse costs an
+exception inside the JVM, so trying layouts one after another would pay several per
+value; gating by shape pays at most one, for impossible dates.
 """
 
 from __future__ import annotations
@@ -23,6 +28,16 @@ DATE_TEXT_PATTERNS = (
     "yyyy-M-d",
 )
 
+# The text shape each layout accepts, in the same order.
+DATE_TEXT_SHAPES = (
+    r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{2}:\d{2}$",
+    r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{2}$",
+    r"^\d{1,2}-\d{1,2}-\d{4}$",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}$",
+    r"^\d{4}-\d{1,2}-\d{1,2}$",
+)
+
 # Columns the loader parses by name; claim_billing_date keeps its time of day.
 DATE_COLUMNS = (
     "claim_billing_date", "denial_date", "appeal_resolution_date", "visit_date",
@@ -38,7 +53,12 @@ def parse_timestamp_text(c: Column | str) -> Column:
     The result is read in the session time zone; sessions are expected to run in UTC.
     """
     text = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in DATE_TEXT_PATTERNS])
+    parsed = None
+    for shape, pattern in zip(DATE_TEXT_SHAPES, DATE_TEXT_PATTERNS):
+        attempt = F.try_to_timestamp(text, F.lit(pattern))
+        parsed = (F.when(text.rlike(shape), attempt) if parsed is None
+                  else parsed.when(text.rlike(shape), attempt))
+    return parsed
 
 
 def parse_date_text(c: Column | str) -> Column:

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from caredq.session import build_session, checkpoint_dir  # noqa: E402
+from caredq.session import build_session, checkpoint_dir
 
 PROJECT_TABLES = ("patients", "providers", "encounters", "claims_and_billing", "denials", "diagnoses",
                   "procedures", "medications", "lab_tests", "agent_runs", "chat_messages", "sql_answers")

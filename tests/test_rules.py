@@ -31,6 +31,13 @@ def one(spark, col):
     ("pending", None),
     ("", None),
     (None, None),
+    (" 5-1-2023 ", dt.date(2023, 1, 5)),
+    ("2023-1-5 7:05", dt.date(2023, 1, 5)),
+    ("29-02-2024 23:59:59", dt.date(2024, 2, 29)),
+    ("01-01-20230", None),
+    ("1-1-2023 24:00", None),
+    ("01-01-2023 10:5", None),
+    ("2023/01/05", None),
 ])
 def test_date_text(spark, text, expected):
     assert one(spark, parse_date_text(F.lit(text).cast("string"))) == expected
