@@ -13,10 +13,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # splits skewed partitions at run time; UTC keeps timestamps parsed from text stable.
+# Joins are planned without broadcasts from file-size estimates (compressed Parquet
+# sizes understate the rows in memory); adaptive execution broadcasts a side only
+# after its shuffle output has been measured below the adaptive threshold.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

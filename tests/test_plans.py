@@ -76,3 +76,14 @@ def test_context_window_is_bucketed(spark, sf001):
     assert history and all("windowspecdefinition(_bucket" in line for line in history)
     # The only other window runs over one row per partition (the numbering offsets).
     assert all("_part" in line for line in window_lines if line not in history)
+
+
+def test_joins_broadcast_only_measured_sides(spark, sf001):
+    """The static plan shuffles both sides; adaptive execution turns a join into a
+    broadcast only after measuring the smaller side's shuffle output."""
+    df = pc.department_costs(spark, sf001)
+    assert "BroadcastExchange" not in plan_text(df)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final
