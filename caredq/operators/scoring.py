@@ -170,3 +170,65 @@ def dqi_overall(scorecard: DataFrame) -> DataFrame:
     return agg.select(score.alias("overall_score"),
                       band(score, OVERALL_LABELS, OVERALL_LABEL_DEFAULT).alias("overall_label"),
                       "total_rows", "tables")
+
+
+def table_check_stats(tables: Mapping[str, DataFrame], names: Sequence[str] = CORE_TABLES,
+                      **check_options) -> DataFrame:
+    """``(table, row_count, column_count, null_cells, flagged)`` for ``names`` and every
+    table a check reads; ``flagged`` maps each check of the table to its flagged rows.
+
+    Each table is read by one aggregate that counts its rows, its null cells and the
+    rows every row check flags; the orphan count adds one pre-aggregated key join.
+    """
+    checks_of: dict[str, list[chk.RowCheck]] = {}
+    for c in chk.row_checks(**check_options):
+        checks_of.setdefault(c.table, []).append(c)
+    order = list(names) + [t for t in dict.fromkeys(t for _, t in chk.CHECK_TABLES) if t not in names]
+    orphans = chk.orphan_count(tables["encounters"], tables["patients"], "patient_id", "patient_id") \
+        .select((F.col("null_keys") + F.col("orphan_rows")).alias("o")).scalar()
+    parts = []
+    for n in order:
+        df = tables[n]
+        row_level = checks_of.get(n, [])
+        stats = df.agg(F.count(F.lit(1)).alias("row_count"), null_cells_expr(df).alias("null_cells"),
+                       *[F.count_if(c.flag(df)).alias(c.name) for c in row_level])
+        entries = [(F.lit(c.name), F.col(c.name).cast("long")) for c in row_level]
+        if n == "encounters":
+            entries.append((F.lit("orphan_encounters"), orphans.cast("long")))
+        flagged = (F.map_from_arrays(F.array(*[k for k, _ in entries]), F.array(*[v for _, v in entries]))
+                   if entries else F.create_map().cast("map<string,bigint>"))
+        parts.append(stats.select(F.lit(n).alias("table"), "row_count",
+                                  F.lit(len(df.columns)).cast("int").alias("column_count"),
+                                  "null_cells", flagged.alias("flagged")))
+    return _union_all(parts)
+
+
+def quality_report(tables: Mapping[str, DataFrame], names: Sequence[str] = CORE_TABLES) -> dict[str, DataFrame]:
+    """Scan, check counts, scorecard and overall index from one read of each table.
+
+    The per-table statistics (a few rows) are checkpointed to the shared checkpoint
+    folder, so the four results below derive from them without reading the tables
+    again.  Returns ``{"scan", "checks", "dqi", "overall"}`` with the columns of
+    ``table_scan``, ``checks.check_counts``, ``dqi_scorecard`` and ``dqi_overall``.
+    """
+    from caredq.session import checkpoint_dir
+    spark = next(iter(tables.values())).sparkSession
+    checkpoint_dir(spark)
+    stats = table_check_stats(tables, names).checkpoint(eager=True)
+    core = stats.where(F.col("table").isin(*names))
+    scan = core.select("table", "row_count", "column_count")
+    check_rank = F.create_map(*[x for i, (c, _) in enumerate(chk.CHECK_TABLES) for x in (F.lit(c), F.lit(i))])
+    checks = (stats.select(F.col("table").alias("table_name"), F.explode("flagged").alias("check_name", "flagged_rows"))
+              .where(check_rank[F.col("check_name")].isNotNull())
+              .select("check_name", "table_name",
+                      F.coalesce(F.col("flagged_rows"), F.lit(0).cast("long")).alias("flagged_rows"))
+              .orderBy(check_rank[F.col("check_name")]))
+    anomaly = F.lit(0).cast("long")
+    for table, counted in ANOMALY_CHECKS.items():
+        total = F.lit(0).cast("long")
+        for c in counted:
+            total = total + F.coalesce(F.col("flagged")[c], F.lit(0).cast("long"))
+        anomaly = F.when(F.col("table") == table, total).otherwise(anomaly)
+    card = score_rows(core.select("table", "row_count", "column_count", "null_cells",
+                                  anomaly.cast("long").alias("anomaly_rows")))
+    return {"scan": scan, "checks": checks, "dqi": card, "overall": dqi_overall(card)}

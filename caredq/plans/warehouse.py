@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caredq.operators import checks as chk
 from caredq.operators import dedup
-from caredq.operators import profile as prof
 from caredq.operators import readonly
 from caredq.operators import scoring as sc
 from caredq.session import work_dir
@@ -72,10 +71,7 @@ def dq_report_json(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Scan, check counts, scorecard and overall index published as JSON records."""
     tables = read_tables(spark, folder, ("patients", "encounters", "claims_and_billing", "denials",
                                          "diagnoses", "procedures"))
-    card = sc.dqi_scorecard(tables, CORE_TABLES)
-    sections = {"scan": prof.table_scan(tables, CORE_TABLES), "checks": chk.check_counts(tables),
-                "dqi": card, "overall": sc.dqi_overall(card)}
-    records = exports.json_records(sections)
+    records = exports.json_records(sc.quality_report(tables, CORE_TABLES))
     target = out_dir or work_dir(spark, "dq-report")
     path = write_version(records, target, lambda w, p: w.partitionBy("report").json(p))
     return spark.read.schema("record string, report string").json(path).select("report", "record")

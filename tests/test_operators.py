@@ -112,3 +112,22 @@ def test_histogram_constant_and_empty(spark):
     edge = spark.createDataFrame([(0.0,), (1.0,), (10.0,)], "v double")
     cnt = {r.bucket: r.cnt for r in ops.equal_width_histogram(edge, "v").collect()}
     assert cnt[1] == 2 and cnt[10] == 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_quality_report_matches_separate_results(spark, request, folder):
+    from caredq.operators import checks as chk
+    from caredq.operators import profile as prof
+    from caredq.operators import scoring as sc
+    from caredq.sources.warehouse import CORE_TABLES
+    tables = read_tables(spark, request.getfixturevalue(folder),
+                         ("patients", "encounters", "claims_and_billing", "denials", "diagnoses", "procedures"))
+    card = sc.dqi_scorecard(tables, CORE_TABLES)
+    separate = {"scan": prof.table_scan(tables, CORE_TABLES), "checks": chk.check_counts(tables),
+                "dqi": card, "overall": sc.dqi_overall(card)}
+    shared = sc.quality_report(tables, CORE_TABLES)
+    assert set(shared) == set(separate)
+    for name, df in separate.items():
+        assert [(f.name, f.dataType) for f in shared[name].schema] == [(f.name, f.dataType) for f in df.schema], name
+        assert sorted(shared[name].collect()) == sorted(df.collect()), name
+    assert [r.check_name for r in shared["checks"].collect()] == [c for c, _ in chk.CHECK_TABLES]
