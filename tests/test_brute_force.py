@@ -287,3 +287,45 @@ def test_sample_equals_smallest_keys(spark, sf001, n):
         F.xxhash64(F.lit(42), *[F.col(c) for c in claims.columns]).alias("k")).toPandas()
     expected = sorted(keys.sort_values(["k", "v"]).head(n).v.tolist())
     assert [r[0] for r in ops.billed_sample(claims, n=n, seed=42).collect()] == expected
+
+
+def test_annotated_profile_against_pandas(spark, odd_dir):
+    import math
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from caredq.operators.dictionary import annotated_profile
+    # A made-up dictionary: an exact key, a key found by containment, and no entry.
+    words = {"patients.patient_id": "exact", "encounters.visit_date_text": "contains visit_date",
+             "claims_and_billing.billed_amount": "billed"}
+    got = {(r.table_name, r.column_name): r
+           for r in annotated_profile(spark, read_tables(spark, odd_dir), words).collect()}
+    expected_keys = set()
+    for table in HOSPITAL_TABLES:
+        arrow = pq.read_table(os.path.join(odd_dir, f"{table}.parquet"))
+        pdf = arrow.to_pandas()
+        for pos, column in enumerate(pdf.columns, start=1):
+            expected_keys.add((table, column))
+            row = got[(table, column)]
+            values = pdf[column]
+            assert row.position == pos
+            assert row.row_count == len(pdf)
+            assert row.null_count == int(values.isna().sum()), (table, column)
+            kind = arrow.schema.field(column).type
+            numeric = pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind)
+            present = values.dropna()
+            if numeric and len(present):
+                floats = present.astype(float)
+                assert math.isclose(row.min_value, floats.min(), rel_tol=1e-9)
+                assert math.isclose(row.max_value, floats.max(), rel_tol=1e-9)
+                assert math.isclose(row.mean_value, floats.mean(), rel_tol=1e-9)
+            elif not numeric:
+                assert row.min_value is None and row.max_value is None and row.mean_value is None
+    assert set(got) == expected_keys
+    assert got[("patients", "patient_id")].description == "exact"
+    assert got[("encounters", "visit_date")].description == "contains visit_date"
+    assert got[("claims_and_billing", "billed_amount")].description == "billed"
+    assert got[("encounters", "patient_id")].description == "exact"
+    assert got[("providers", "location")].description is None

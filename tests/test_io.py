@@ -109,3 +109,19 @@ def test_dedup_and_duplicates(spark, odd_dir):
     assert deduped.count() == claims.select("billing_id").distinct().count()
     extra = dups.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert claims.count() - deduped.count() == extra
+
+
+def test_quality_report_json_round_trip(spark, scratch, odd_dir):
+    from caredq.operators import scoring as sc
+    from caredq.plans.warehouse import dq_report_json
+    from caredq.sources.warehouse import CORE_TABLES, read_tables
+    written = dq_report_json(spark, odd_dir, out_dir=os.path.join(scratch, "report"))
+    tables = read_tables(spark, odd_dir, ("patients", "encounters", "claims_and_billing", "denials",
+                                          "diagnoses", "procedures"))
+    sections = sc.quality_report(tables, CORE_TABLES)
+    assert sorted(r.report for r in written.select("report").distinct().collect()) == sorted(sections)
+    for name, df in sections.items():
+        parsed = (written.where(F.col("report") == name)
+                  .select(F.from_json("record", df.schema).alias("r")).select("r.*"))
+        assert parsed.count() == df.count(), name
+        assert sorted(parsed.collect()) == sorted(df.collect()), name
