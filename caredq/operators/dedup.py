@@ -40,11 +40,13 @@ def read_snapshot_table(spark: SparkSession, root: str) -> DataFrame:
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``stored`` with batch rows replacing rows of the same key and new keys added.
 
-    The batch must hold at most one row per key.  Both sides shuffle once on the
-    key: stored rows whose key the batch holds are removed by an anti join.
+    Repeated deliveries of a batch row (identical copies) count once; distinct rows
+    sharing a key are the caller's error.  Stored rows whose key the batch holds are
+    removed by an anti join against the batch keys, which adaptive execution
+    broadcasts once it has measured them small, so the stored table is not shuffled.
     """
     cols = stored.columns
-    b = batch.select(*cols)
+    b = batch.select(*cols).distinct()
     kept = stored.join(b.select(key), key, "left_anti")
     return kept.unionByName(b)
 

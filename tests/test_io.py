@@ -102,6 +102,14 @@ def test_snapshot_merge_survives_stop_and_rerun(spark, scratch):
     assert [r.billing_id for r in first] == ["B1", "B2", "NB2"] and first[0].claim_status == "Paid"
 
 
+def test_merge_counts_repeated_batch_rows_once(spark):
+    stored = spark.createDataFrame([("B1", "Pending"), ("B2", "Paid")], "billing_id string, claim_status string")
+    batch = spark.createDataFrame([("B1", "Paid"), ("B1", "Paid"), ("B3", "Denied"), ("B3", "Denied")],
+                                  stored.schema)
+    merged = sorted(dedup.upsert(stored, batch, "billing_id").collect())
+    assert [tuple(r) for r in merged] == [("B1", "Paid"), ("B2", "Paid"), ("B3", "Denied")]
+
+
 def test_dedup_and_duplicates(spark, odd_dir):
     claims = spark.read.parquet(f"{odd_dir}/claims_and_billing.parquet")
     deduped = dedup.deduplicate(claims)
