@@ -13,7 +13,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -85,10 +85,13 @@ def land_table(df: DataFrame, root: str) -> tuple[str, int]:
     """Write ``df`` as the next version of the table at ``root``; return its path and rows written.
 
     The new version replaces earlier ones for readers once it is complete; nothing is
-    deleted.  The count reads the written files (Parquet footers), not the source again.
+    deleted.  Rows are counted on their way into the writer by an observed metric of
+    the same job (counted once per partition even when tasks are retried), so
+    neither the source nor the written files are read again.
     """
-    path = write_parquet_version(df, root)
-    return path, df.sparkSession.read.parquet(path).count()
+    rows = Observation()
+    path = write_parquet_version(df.observe(rows, F.count(F.lit(1)).alias("rows")), root)
+    return path, int(rows.get["rows"])
 
 
 REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
@@ -98,7 +101,7 @@ REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
 
 def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_dir: str,
                       source_root: str | None = None,
-                      load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 4) -> DataFrame:
+                      load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 9) -> DataFrame:
     """Ingest every manifest entry into ``<target_dir>/<table>.parquet`` as a new version.
 
     A missing source is skipped with a warning (status ``missing``, no count); a
