@@ -9,7 +9,9 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from caredq.operators import checks as chk
 from caredq.operators import dedup
@@ -55,16 +57,33 @@ def claims_dedup(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def dq_flagged_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Each check's flagged rows written as a CSV folder, and the flagged-row counts."""
+    """Each check's flagged rows written as a CSV folder, and the flagged-row counts.
+
+    Each export counts its rows on their way into the writer (an observed metric of
+    the same job), so the counts cost no second pass over the tables.
+    """
     target = (out_dir or work_dir(spark, "dq-flagged")).rstrip("/")
     tables = read_tables(spark, folder, ("patients", "encounters", "claims_and_billing", "diagnoses", "procedures"))
-    counts = chk.check_counts(tables)
-    outputs = [(chk.flagged_rows(tables, name), f"{target}/{name}") for name, _ in chk.CHECK_TABLES]
-    outputs.append((counts, f"{target}/_counts"))
-    # The nine writes are independent Spark jobs; submit them side by side.
+
+    def export(name: str) -> int:
+        written = Observation()
+        flagged = chk.flagged_rows(tables, name).observe(written, F.count(F.lit(1)).alias("rows"))
+        exports.write_csv(flagged, f"{target}/{name}")
+        return int(written.get["rows"])
+
+    # The eight writes are independent Spark jobs; submit them side by side.
+    names = [name for name, _ in chk.CHECK_TABLES]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda job: exports.write_csv(*job), outputs))
-    return exports.read_csv(spark, f"{target}/_counts", schema=counts.schema)
+        flagged_rows = dict(zip(names, pool.map(export, names)))
+    counts = spark.createDataFrame([(name, table, flagged_rows[name]) for name, table in chk.CHECK_TABLES],
+                                   CHECK_COUNTS_SCHEMA).coalesce(1)
+    exports.write_csv(counts, f"{target}/_counts")
+    return exports.read_csv(spark, f"{target}/_counts", schema=CHECK_COUNTS_SCHEMA)
+
+
+CHECK_COUNTS_SCHEMA = StructType([StructField("check_name", StringType(), False),
+                                  StructField("table_name", StringType(), False),
+                                  StructField("flagged_rows", LongType(), False)])
 
 
 def dq_report_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -133,3 +133,16 @@ def test_quality_report_json_round_trip(spark, scratch, odd_dir):
                   .select(F.from_json("record", df.schema).alias("r")).select("r.*"))
         assert parsed.count() == df.count(), name
         assert sorted(parsed.collect()) == sorted(df.collect()), name
+
+
+def test_flagged_export_counts_match_files_and_aggregate(spark, scratch, odd_dir):
+    from caredq.operators import checks as chk
+    from caredq.plans.warehouse import dq_flagged_export
+    from caredq.sources.warehouse import read_tables
+    out = os.path.join(scratch, "flagged")
+    got = {r.check_name: (r.table_name, r.flagged_rows) for r in dq_flagged_export(spark, odd_dir, out).collect()}
+    tables = read_tables(spark, odd_dir, ("patients", "encounters", "claims_and_billing", "diagnoses", "procedures"))
+    expected = {r.check_name: (r.table_name, r.flagged_rows) for r in chk.check_counts(tables).collect()}
+    assert got == expected
+    for name, (_, rows) in got.items():
+        assert exports.read_csv(spark, os.path.join(out, name)).count() == rows, name
