@@ -124,11 +124,20 @@ def register_views(spark: SparkSession, folder: str) -> None:
 
 def readonly_sql(spark: SparkSession, folder: str, statements=SAMPLE_STATEMENTS,
                  max_rows: int = 500) -> DataFrame:
-    """Run each statement under the read-only guard: row count and preview, or a typed error."""
+    """Run each statement under the read-only guard: row count and preview, or a typed error.
+
+    The statements are independent, so their Spark jobs are submitted side by side;
+    outcomes keep the order of the statements.
+    """
     register_views(spark, folder)
     checks = readonly.check_statements(spark, [s or "" for s in statements])
-    rows = [readonly.outcome_row(s, readonly.run_readonly_sql(spark, s, max_rows, checked=c))
-            for s, c in zip(statements, checks)]
+
+    def run(item) -> tuple:
+        statement, checked = item
+        return readonly.outcome_row(statement, readonly.run_readonly_sql(spark, statement, max_rows, checked=checked))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(run, zip(statements, checks)))
     return spark.createDataFrame(rows, readonly.OUTCOME_SCHEMA)
 
 
