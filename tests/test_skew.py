@@ -81,3 +81,29 @@ def test_provider_efficiency_with_hot_provider_and_copies(spark):
         assert r.encounters == g.encounter_id.nunique() and r.claims == g.billing_id.nunique()
         assert float(r.total_billed) == round(g.billed.sum(), 2)
         assert r.denied_claims == int((g.status == "Denied").sum())
+
+
+def _messages_shuffled_raw(plan: str) -> bool:
+    """Whether the message scan reaches an exchange without a partial aggregate first."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Scan" in line and "conv_id" in line:
+            for above in reversed(lines[:i]):
+                if "Aggregate" in above:
+                    break
+                if "Exchange" in above:
+                    return True
+    return False
+
+
+def test_message_copies_combine_before_any_shuffle(spark):
+    # Made-up messages: one request delivered many times holds most of the rows.
+    rows = [(1, 0, "system", "be brief")] + [(1, 1, "user", "list tables")] * 200
+    rows += [(c, t, "user" if t % 2 else "assistant", f"m{c}-{t}") for c in range(2, 30) for t in range(1, 4)]
+    msgs = spark.createDataFrame(rows, "conv_id long, turn int, role string, content string")
+    for df in (au.request_routing(msgs), au.prompt_fingerprints(msgs)):
+        assert not _messages_shuffled_raw(df._jdf.queryExecution().executedPlan().toString())
+    routes = {(r.conv_id, r.turn): r.route for r in au.request_routing(msgs).collect()}
+    assert len(routes) == 1 + 28 * 2 and routes[(1, 1)] == "list_tables"
+    fps = au.prompt_fingerprints(msgs).collect()
+    assert sum(r.requests for r in fps) == 1 + 28 * 2
