@@ -7,7 +7,6 @@ never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -100,30 +99,27 @@ def billed_sample(claims: DataFrame, n: int = 3000, seed: int = 42,
 
     Each row gets a 64-bit hash of the seed and its whole content as its random key,
     and the ``n`` smallest keys win: exact size and no dependence on partitioning.
-    Because the keys are uniform, rows whose key lies above a threshold sized for
-    about ``n`` survivors (with a wide margin, checked by a count and widened if
-    short) can be dropped first, so the final top-``n`` merge sees about ``n`` rows
-    however many partitions the table has.
+    One aggregate counts all rows and the rows below each threshold of a halving
+    ladder over the key range; the tightest threshold that still holds ``n`` rows
+    then drops all others before the final top-``n`` merge.  Because the keys are
+    uniform, that keeps at most about ``2n`` rows however large the table is, and the
+    choice is exact (every one of the ``n`` smallest keys lies below it), so the
+    table is read twice in all.
     """
     cols = [F.col(f"`{c}`") for c in claims.columns]
     keyed = (claims.where(F.col(value_col).isNotNull())
              .select(F.col(value_col).cast("double").alias(value_col),
                      F.xxhash64(F.lit(seed), *cols).alias("_k")))
-    m = keyed.count()
-    want = min(n, m)
+    # Threshold j keeps keys below -2^63 + 2^(64 - j), a 2^-j share of the key range.
+    ladder = [-(2 ** 63) + 2 ** (64 - j) for j in range(1, 64)]
+    stats = keyed.agg(F.count(F.lit(1)).alias("m"),
+                      *[F.count_if(F.col("_k") < F.lit(t)).alias(f"below{j}") for j, t in enumerate(ladder)]).first()
+    want = min(n, stats["m"])
     survivors = keyed
-    margin = 10.0
-    while want > 0:
-        fraction = (want + margin * math.sqrt(want) + 100) / m
-        if fraction >= 1:
-            survivors = keyed
+    for j in reversed(range(len(ladder))):
+        if stats[f"below{j}"] >= want:
+            survivors = keyed.where(F.col("_k") < F.lit(ladder[j]))
             break
-        threshold = int(-(2 ** 63) + fraction * (2 ** 64))
-        candidate = keyed.where(F.col("_k") < F.lit(threshold))
-        if candidate.count() >= want:
-            survivors = candidate
-            break
-        margin *= 4
     if n <= TOP_K_MAX:
         picked = survivors.orderBy("_k", value_col).limit(n)
     else:

@@ -278,7 +278,7 @@ def test_context_buckets_do_not_change_history(spark, sf001, duck001, bucket_row
                 duck001.sql(pa.CONVERSATION_CONTEXT_SQL).df())
 
 
-@pytest.mark.parametrize("n", [1, 50, 3000])
+@pytest.mark.parametrize("n", [0, 1, 50, 3000, 1_000_000])
 def test_sample_equals_smallest_keys(spark, sf001, n):
     from pyspark.sql import functions as F
     claims = read_table(spark, sf001, "claims_and_billing")
