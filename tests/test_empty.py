@@ -40,3 +40,12 @@ def test_empty_results(spark, empty_dir):
     assert stats.rows == 0 and stats.in_out_ratio is None
     nulls = all_jobs["profile_nulls"](spark, empty_dir).collect()
     assert nulls and all(r.row_count == 0 and r.null_count == 0 for r in nulls)
+
+
+def test_landing_empty_input_counts_zero(spark, scratch):
+    from caredq.sources.ingest import land_table
+    no_rows = spark.createDataFrame([], "a string, b int")
+    no_partitions = spark.createDataFrame(spark.sparkContext.emptyRDD(), "a string, b int")
+    for i, df in enumerate((no_rows, no_partitions)):
+        path, rows = land_table(df, f"{scratch}/t{i}")
+        assert rows == 0 and spark.read.parquet(path).count() == 0
