@@ -26,14 +26,17 @@ def denial_trend(claims: DataFrame, date_col: str = "claim_billing_date",
                  status_col: str = "claim_status", denied: str = DENIED) -> DataFrame:
     """``(month, total_claims, denied_claims, denial_rate)`` per billing month, in month order.
 
-    Rows whose billing date is missing or unparseable are left out.
+    Rows whose billing date is missing or unparseable are left out: they form one
+    group without a month, dropped after aggregating.  (A filter on the month before
+    aggregating would be pushed below the projection and parse every date twice.)
     """
     ts = timestamp_column(claims, date_col)
     monthly = (claims.select(F.date_format(ts, "yyyy-MM").alias("month"),
                              (F.col(status_col) == F.lit(denied)).alias("_denied"))
-               .where(F.col("month").isNotNull())
                .groupBy("month")
-               .agg(F.count(F.lit(1)).alias("total_claims"), F.count_if("_denied").alias("denied_claims")))
+               .agg(F.count(F.lit(1)).alias("total_claims"), F.count_if("_denied").alias("denied_claims"),
+                    F.count("month").alias("_dated"))
+               .where(F.col("_dated") > 0))
     return (monthly.select("month", "total_claims", "denied_claims",
                            (F.col("denied_claims") / F.col("total_claims")).alias("denial_rate"))
             .orderBy("month"))

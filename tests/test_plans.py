@@ -87,3 +87,9 @@ def test_joins_broadcast_only_measured_sides(spark, sf001):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final
     assert "BroadcastHashJoin" in final
+
+
+def test_trend_parses_each_date_once(spark, sf001):
+    from caredq.functions.dates import DATE_TEXT_SHAPES
+    text = plan_text(pc.denial_trend(spark, sf001))
+    assert text.count("RLIKE") == len(DATE_TEXT_SHAPES)
