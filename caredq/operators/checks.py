@@ -82,7 +82,8 @@ def overpaid_predicate(df: DataFrame) -> Column:
 def date_order_predicate(df: DataFrame) -> Column:
     _require(df, "visit_date", "discharge_date")
     visit, discharge = date_column(df, "visit_date"), date_column(df, "discharge_date")
-    return visit.isNotNull() & discharge.isNotNull() & (discharge < visit)
+    # The comparison is null when either date is missing; each date is parsed once.
+    return F.coalesce(discharge < visit, F.lit(False))
 
 
 def gender_predicate(df: DataFrame, codes: Sequence[str] = GENDER_CODES) -> Column:
@@ -98,7 +99,8 @@ def calc_age(df: DataFrame, as_of: _dt.date = AS_OF_DEFAULT) -> Column:
 def age_predicate(df: DataFrame, as_of: _dt.date = AS_OF_DEFAULT, tolerance: int = 2) -> Column:
     _require(df, "dob", "age")
     c = calc_age(df, as_of)
-    return c.isNotNull() & F.col("age").isNotNull() & (F.abs(c - F.col("age")) > tolerance)
+    # Null when either the birth date or the age is missing; the birth date is parsed once.
+    return F.coalesce(F.abs(c - F.col("age")) > tolerance, F.lit(False))
 
 
 def code_pattern_predicate(column: str, pattern: str) -> Callable[[DataFrame], Column]:
