@@ -56,13 +56,19 @@ def _run(writer, checkpoint: str, available_now: bool, processing_time: str | No
 # ---- denial trend ------------------------------------------------------------------
 
 def denial_trend_parts(claims: DataFrame) -> DataFrame:
-    """Per billing month: total and denied claims (works on batch and streaming frames)."""
+    """Per billing month: total and denied claims (works on batch and streaming frames).
+
+    Claims without a parseable billing date form one group without a month, dropped
+    after aggregating, so each date is parsed once.
+    """
     ts = timestamp_column(claims, "claim_billing_date")
     return (claims.select(F.date_format(ts, "yyyy-MM").alias("month"),
                           (F.col("claim_status") == F.lit("Denied")).alias("_denied"))
-            .where(F.col("month").isNotNull())
             .groupBy("month")
-            .agg(F.count(F.lit(1)).alias("total_claims"), F.count_if("_denied").alias("denied_claims")))
+            .agg(F.count(F.lit(1)).alias("total_claims"), F.count_if("_denied").alias("denied_claims"),
+                 F.count("month").alias("_dated"))
+            .where(F.col("_dated") > 0)
+            .drop("_dated"))
 
 
 def start_denial_trend(spark: SparkSession, source_dir: str, schema: StructType, checkpoint: str,
