@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import decontaminate, language, lines
+from caredq.llm import decontaminate, language, lines, substrings, suffixes
 from caredq.sources.warehouse import read_table
 
 
@@ -39,3 +39,17 @@ def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes each document has and loses to 50-byte strings of earlier documents, with a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return suffixes.drop_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document has and loses to 13-word passages of earlier documents, with a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return substrings.drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
