@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import decontaminate, language, lines, substrings, suffixes
+from caredq.llm import decontaminate, language, lines, similarity, substrings, suffixes
 from caredq.sources.warehouse import read_table
 
 
@@ -53,3 +53,8 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return substrings.drop_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of shingles and the class of near copies it belongs to."""
+    return similarity.link_similar(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
