@@ -7,10 +7,12 @@ piece, or per vector) with the outcome and digests of what is kept.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import decontaminate, language, lines, similarity, substrings, suffixes
+from caredq.llm import decontaminate, language, lines, packing, similarity, substrings, suffixes
 from caredq.sources.warehouse import read_table
 
 
@@ -58,3 +60,13 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of shingles and the class of near copies it belongs to."""
     return similarity.link_similar(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def tokenizer_file() -> str:
+    """The vocabulary used for packing, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer_file())

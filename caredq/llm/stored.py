@@ -35,3 +35,10 @@ def attach(rows: DataFrame, found: DataFrame, key: str, values: str) -> DataFram
     found = F.broadcast(found) if small else found.hint("shuffle_hash")
     rows = rows.drop(values)
     return rows.join(found, rows[key] == found["_key"], "left").drop("_key").withColumnRenamed("_values", values)
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` but for those whose ``key`` is among the stored ``ids``, which are broadcast only if few."""
+    ids = ids.select(F.col(ids.columns[0]).alias("_key"))
+    ids = F.broadcast(ids) if ids.count() * 16 <= BROADCAST_BYTES else ids.hint("shuffle_hash")
+    return rows.join(ids, rows[key] == ids["_key"], "left_anti")
