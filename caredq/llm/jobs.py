@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import decontaminate, language, lines, packing, similarity, substrings, suffixes
+from caredq.llm import decontaminate, language, lines, neighbours, packing, personal, quality, similarity, substrings, suffixes
 from caredq.sources.warehouse import read_table
 
 
@@ -70,3 +70,22 @@ def tokenizer_file() -> str:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer_file())
+
+
+def near_vector_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and the class it belongs to."""
+    return neighbours.link_near(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality and toxicity, and whether it is worth keeping."""
+    return quality.rate(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of each document: how many spans of each kind, and where."""
+    found = personal.find_personal(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("personal", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("personal", lambda x: x["base"])
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(personal.listed(base), 256).alias("base_sha256"),
+                        personal.listed("personal").alias("spans"))
