@@ -26,39 +26,76 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caredq.llm.stored import stored
-from caredq.llm.texts import NON_SPACE, Prefix, Words, byte_values, data_of, pieces
+from caredq.llm.texts import LOWER, NON_SPACE, Prefix, Words, byte_values, data_of, pieces
 
 LENGTH = 2048
 GROUP = 8192
 ROUNDS = 5
-#: Words whose tokens a task remembers.
-REMEMBERED = 400_000
+#: Words whose tokens a worker remembers.
+REMEMBERED = 600_000
+_known: dict[int, bytes] = {}
+_encoders: dict[int, object] = {}
+
+#: ASCII letters, and other ASCII characters that never share a token with a letter beside them: not the
+#: apostrophe of 's, nor the bars of special tokens.
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[0x21:0x7F] = ~_LETTER[0x21:0x7F]
+_MARK[[ord("'"), ord("|")]] = False
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that can be encoded on their own, and how many lie before each row."""
+    words = Words(data, offsets, NON_SPACE)
+    letter, mark = _LETTER[data], _MARK[data]
+    # The letters of Latin-1, two bytes each.
+    latin = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    after, before = letter.copy(), letter.copy()
+    after[1:] |= latin
+    before[:-1] |= latin
+    cuts = np.flatnonzero((after[:-1] & mark[1:]) | (mark[:-1] & before[1:])) + 1
+    first = np.zeros(len(data) + 1, bool)
+    first[words.starts] = True
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    cuts = cuts[~first[cuts] & ~border[cuts]]
+    starts, ends = np.sort(np.concatenate((words.starts, cuts))), np.sort(np.concatenate((words.ends, cuts)))
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
 def _tokenizer(file: str):
     """A function from an Arrow text column to each row's token ids, as bytes of unsigned 32-bit numbers.
 
-    White space always separates tokens, so each distinct run of other characters is encoded once.
+    White space, and the border between a letter and most marks, always separate tokens, so each distinct
+    stretch between them is encoded once.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = Tokenizer.from_str(file)
-    known: dict[int, bytes] = {}
+    kind = zlib.crc32(file.encode())
+    if kind not in _encoders:
+        _encoders.clear()
+        _known.clear()
+        _encoders[kind] = Tokenizer.from_str(file)
+    encoder, known = _encoders[kind], _known
 
     def encode(column: pa.Array) -> list[bytes]:
         data, offsets = data_of(column)
-        words = Words(data, offsets, NON_SPACE)
-        names = Prefix(byte_values(data)).of(words.starts, words.ends)
-        distinct, first = np.unique(names, return_index=True)
-        if len(known) + len(distinct) > REMEMBERED:
-            known.clear()
-        new = [(k, i) for k, i in zip(distinct.tolist(), first.tolist()) if k not in known]
-        texts = [data[words.starts[i]: words.ends[i]].tobytes().decode() for _, i in new]
-        for (k, _), found in zip(new, encoder.encode_batch_fast(texts, add_special_tokens=False)):
-            known[k] = np.array(found.ids, "<u4").tobytes()
-        held = [known[k] for k in names.tolist()]
-        return [b"".join(held[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
+        if b"<|" not in data.tobytes():  # Special tokens heed capitals; all others are lower-cased.
+            data = LOWER[data]
+        starts, ends, first = _parts(data, offsets)
+        distinct, at, place = np.unique(Prefix(byte_values(data)).of(starts, ends), return_index=True, return_inverse=True)
+        names = distinct.tolist()
+        new = [i for i, name in enumerate(names) if name not in known]
+        texts = [data[a:b].tobytes().decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
+        fresh = {names[i]: np.array(found.ids, "<u4").tobytes()
+                 for i, found in zip(new, encoder.encode_batch_fast(texts, add_special_tokens=False))}
+        held = np.array([known[name] if name in known else fresh[name] for name in names], dtype=object)[place].tolist() if names else []
+        # Common words come early; rare ones beyond the limit are encoded whenever they occur.
+        if len(known) < REMEMBERED:
+            known.update(fresh)
+        return [b"".join(held[a:b]) for a, b in zip(first[:-1], first[1:])]
 
     return encode
 
