@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from caredq.llm.texts import LOWER, NON_SPACE, Prefix, U, Words, byte_values, data_of, pieces
 
 #: Documents that the scorer is fitted on, about; scoring covers all.
-SAMPLE = 16_000
+SAMPLE = 10_000
 FEATURES = 1 << 18
 PLACES = FEATURES + 18
 STEM = 5

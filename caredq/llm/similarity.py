@@ -32,6 +32,8 @@ from caredq.llm.texts import LOWER, NON_SPACE, Prefix, U, Words, byte_values, da
 
 SHINGLE = 5
 PERCENT = 80
+#: What an entry in a list costs, in sets that a scan passes: entries are shuffled, most scans end at the first set.
+ENTRY = 256
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,20 +101,19 @@ def _prefix(n: int, percent: int) -> int:
 
 
 def _lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``id``, ``n``, ``sketch``: the lists that linked sets meet in."""
+    """``key``, ``id``: the lists that linked sets meet in."""
     # Linked sets' sizes lie in the same or neighbouring classes.
     band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent)).cast("int")
     prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     sets = sets.withColumn("band", band).withColumn("m", F.greatest(prefix - F.col("own"), F.lit(0)).cast("int"))
-    costs = sets.groupBy("band").agg(F.sum("lengths").alias("scan"), F.sum(F.col("m") * (F.col("m") + 1) / 2).alias("subsets")).collect()
-    total = lambda x: sum(r.subsets if r.band <= x else r.scan for r in costs)
+    costs = sets.groupBy("band").agg(F.sum("lengths").alias("scan"), F.sum("m").alias("singles"), F.sum(F.col("m") * (F.col("m") + 1) / 2).alias("subsets")).collect()
+    total = lambda x: sum(ENTRY * r.subsets if r.band <= x else ENTRY * r.singles + r.scan for r in costs)
     border = min([-1, *(r.band for r in costs)], key=total)
     at = F.col("own").cast("int") + 1
     two = F.when(F.col("own") < prefix + 1, F.slice("shingles", at, F.col("m") + 1)).otherwise(F.array().cast("array<long>"))
     pairs = F.flatten(F.transform(two, lambda x, i: F.transform(F.slice(two, i + 2, F.size(two)), lambda y: F.xxhash64(x, y))))
-    out = ["id", "n", "sketch"]
-    light = sets.where(F.col("band") <= border + 1).select(*out, F.explode(pairs).alias("key"))
-    heavy = sets.where((F.col("band") > border) & (F.col("m") > 0)).select(*out, F.explode(F.slice("shingles", at, F.col("m"))).alias("key"))
+    light = sets.where(F.col("band") <= border + 1).select("id", F.explode(pairs).alias("key"))
+    heavy = sets.where((F.col("band") > border) & (F.col("m") > 0)).select("id", F.explode(F.slice("shingles", at, F.col("m"))).alias("key"))
     return light.unionByName(heavy)
 
 
@@ -125,11 +126,12 @@ def _near(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``x``, ``y``) that link."""
-    one = sets.select(F.col("id").alias("x"), F.col("shingles").alias("xs"))
-    two = sets.select(F.col("id").alias("y"), F.col("shingles").alias("ys"))
+    light, full = sets.select("id", "n", "sketch"), sets.select("id", "shingles")
+    pairs = pairs.join(light.alias("l"), F.col("x") == F.col("l.id")).join(light.alias("r"), F.col("y") == F.col("r.id"))
+    pairs = pairs.where(_near("l", "r", percent)).select("x", "y")
+    pairs = pairs.join(full.toDF("y", "ys"), "y").join(full.toDF("x", "xs"), "x")
     both = F.size(F.array_intersect("xs", "ys"))
-    return (pairs.join(two, "y").join(one, "x")
-            .where(100 * both >= percent * (F.size("xs") + F.size("ys") - both)).select("x", "y"))
+    return pairs.where(100 * both >= percent * (F.size("xs") + F.size("ys") - both)).select("x", "y")
 
 
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE,
@@ -141,15 +143,14 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     sets = stored(merged, "distinct-sets")
     lists = stored(_lists(sets, percent), "lists")
 
-    centres = lists.groupBy("key").agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("c"), F.count("*").alias("k")).where("k > 1")
-    pairs = lists.alias("l").join(centres.select("key", "c.*").alias("c"), "key").where(F.col("l.id") > F.col("c.id"))
-    links = stored(_verified(pairs.where(_near("l", "c", percent)).select(
-        F.col("c.id").alias("x"), F.col("l.id").alias("y")).distinct(), sets, percent), "links")
+    centres = lists.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("last")).where("x <> last")
+    pairs = lists.join(centres, "key").where("id <> x").select("x", F.col("id").alias("y")).distinct()
+    links = stored(_verified(pairs, sets, percent), "links")
 
     classes = components(links)
     lists = lists.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = lists.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
-    rest = stored(lists.join(mixed.select("key"), "key"), "mixed-lists")
+    rest = stored(lists.join(mixed.select("key"), "key").join(sets.select("id", "n", "sketch"), "id"), "mixed-lists")
     across = rest.alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
                                   & (F.col("l.component") != F.col("r.component")) & _near("l", "r", percent))
     more = _verified(across.select(F.col("l.id").alias("x"), F.col("r.id").alias("y")).distinct(), sets, percent)
