@@ -151,6 +151,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     lost = stored(repeated_lines(docs, doc_id, text, min_chars, min_docs), "lost-lines")
     docs = docs.drop(lines_into, dropped_into)
     columns = docs.columns
+    own_lost = "_lost" + "_" * max(map(len, columns))
     schema = T.StructType([*docs.schema.fields, T.StructField(lines_into, T.LongType()),
                            T.StructField(dropped_into, T.LongType())])
 
@@ -158,7 +159,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         for batch in pieces(batches, text):
             column = batch.column(text)
             lines = Lines(column)
-            held = batch.column("_lines")
+            held = batch.column(own_lost)
             gone = np.zeros(len(lines.rows), bool)
             first = np.cumsum(lines.counts) - lines.counts
             changed = np.flatnonzero(pc.is_valid(held).to_numpy(zero_copy_only=False)).tolist()
@@ -175,6 +176,6 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_arrays([*own, pa.array(lines.counts, pa.int64()), pa.array(dropped, pa.int64())],
                                              [*columns, lines_into, dropped_into])
 
-    found = attach(docs, lost.select(F.col("doc_id").alias(doc_id), F.col("lines").alias("_lines")), doc_id, "_lines")
+    found = attach(docs, lost.select(F.col("doc_id").alias(doc_id), F.col("lines").alias(own_lost)), doc_id, own_lost)
     return found.mapInArrow(cut, schema)
 
