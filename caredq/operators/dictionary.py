@@ -1,135 +1,24 @@
-"""Business descriptions of hospital columns, and the annotated profile.
+"""The annotated profile: statistics of every column beside what it means.
 
-Descriptions are keyed ``table.column``.  A column is described by its exact key,
-otherwise by the first key (in dictionary order) that contains the column name,
-ignoring case, otherwise not at all.  The lookup runs over schema metadata only;
-the statistics come from one profile aggregate per table.
+Meanings come from a field dictionary, a table of ``field`` (``table.column``) and
+``description``.  A column without an entry of its own has no description.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from caredq.operators.profile import profile
 
-# table.column -> short description; some columns are deliberately left out.
-FIELD_DICTIONARY: dict[str, str] = {
-    "patients.patient_id": "Identifier of the patient record.",
-    "patients.first_name": "Given name of the patient.",
-    "patients.last_name": "Family name of the patient.",
-    "patients.dob": "Date of birth, day first.",
-    "patients.age": "Age in years as recorded at registration.",
-    "patients.gender": "Recorded gender code.",
-    "patients.ethnicity": "Self-reported ethnic group.",
-    "patients.insurance_type": "Kind of coverage the patient holds.",
-    "patients.marital_status": "Marital status at registration.",
-    "patients.address": "Street address.",
-    "patients.city": "City of residence.",
-    "patients.state": "State of residence.",
-    "patients.zip": "Postal code, kept as text.",
-    "patients.phone": "Contact telephone number.",
-    "patients.email": "Contact e-mail address.",
-    "patients.registration_date": "Day the patient was first registered.",
-    "providers.provider_id": "Identifier of the clinician or service.",
-    "providers.name": "Name of the provider.",
-    "providers.department": "Department the provider works in.",
-    "providers.specialty": "Clinical specialty.",
-    "providers.npi": "National provider number, ten digits.",
-    "providers.inhouse": "Whether the provider is on staff.",
-    "providers.years_experience": "Years in practice.",
-    "encounters.encounter_id": "Identifier of one visit or stay.",
-    "encounters.patient_id": "Patient seen in the encounter.",
-    "encounters.provider_id": "Provider responsible for the encounter.",
-    "encounters.visit_date": "Day the visit started, day first.",
-    "encounters.visit_type": "Outpatient, inpatient, emergency and so on.",
-    "encounters.department": "Department where the visit took place.",
-    "encounters.reason_for_visit": "Free-text reason given for the visit.",
-    "encounters.diagnosis_code": "Main diagnosis code of the visit.",
-    "encounters.admission_type": "How the patient was admitted.",
-    "encounters.discharge_date": "Day the patient left.",
-    "encounters.length_of_stay": "Days between admission and discharge.",
-    "encounters.status": "Workflow state of the encounter.",
-    "encounters.readmitted_flag": "Whether the visit was a readmission.",
-    "claims_and_billing.billing_id": "Identifier of the billing record.",
-    "claims_and_billing.insurance_provider": "Payer the claim was sent to.",
-    "claims_and_billing.payment_method": "How the claim was settled.",
-    "claims_and_billing.claim_id": "Identifier of the claim at the payer.",
-    "claims_and_billing.claim_billing_date": "Day and time the claim was billed.",
-    "claims_and_billing.billed_amount": "Amount charged.",
-    "claims_and_billing.paid_amount": "Amount received.",
-    "claims_and_billing.claim_status": "Paid, denied, pending or partly paid.",
-    "claims_and_billing.denial_reason": "Reason given when the claim was refused.",
-    "denials.denial_id": "Identifier of the denial.",
-    "denials.denial_reason_code": "Payer code for the denial reason.",
-    "denials.denial_reason_description": "Text of the denial reason.",
-    "denials.denied_amount": "Amount the payer refused.",
-    "denials.denial_date": "Day the denial arrived.",
-    "denials.appeal_filed": "Whether the denial was appealed.",
-    "denials.appeal_status": "State of the appeal.",
-    "denials.final_outcome": "How the denial was finally settled.",
-    "diagnoses.diagnosis_id": "Identifier of the diagnosis row.",
-    "diagnoses.diagnosis_code": "ICD-10 code of the diagnosis.",
-    "diagnoses.primary_flag": "Whether this is the main diagnosis of the encounter.",
-    "diagnoses.chronic_flag": "Whether the condition is long-term.",
-    "procedures.procedure_id": "Identifier of the procedure row.",
-    "procedures.procedure_code": "CPT code of the procedure.",
-    "procedures.procedure_date": "Day the procedure was done.",
-    "procedures.procedure_cost": "Cost of the procedure.",
-    "medications.medication_id": "Identifier of the prescription.",
-    "medications.drug_name": "Name of the drug.",
-    "medications.dosage": "Strength per dose.",
-    "medications.route": "How the drug is given.",
-    "medications.prescribed_date": "Day the drug was prescribed.",
-    "medications.prescriber_id": "Provider who prescribed the drug.",
-    "medications.cost": "Cost of the prescription.",
-    "lab_tests.lab_id": "Identifier of the lab test.",
-    "lab_tests.test_name": "Name of the test.",
-    "lab_tests.test_result": "Result as reported, number or text.",
-    "lab_tests.normal_range": "Reference range for the result.",
-    "lab_tests.test_date": "Day the sample was tested.",
-}
 
-
-def describe(table: str, column: str, dictionary: Mapping[str, str] = FIELD_DICTIONARY) -> str | None:
-    """Exact ``table.column`` match, else the first key containing the column name (any case)."""
-    exact = f"{table}.{column}"
-    if exact in dictionary:
-        return dictionary[exact]
-    needle = column.lower()
-    for key, text in dictionary.items():
-        if needle in key.lower():
-            return text
-    return None
-
-
-def column_catalog(spark: SparkSession, tables: Mapping[str, DataFrame],
-                   dictionary: Mapping[str, str] = FIELD_DICTIONARY) -> DataFrame:
-    """``(table_name, column_name, description)`` from the schemas (no data is read)."""
-    rows = [(t, f.name, describe(t, f.name, dictionary))
-            for t, df in tables.items() for f in df.schema.fields]
-    schema = StructType([StructField("table_name", StringType(), False),
-                         StructField("column_name", StringType(), False),
-                         StructField("description", StringType(), True)])
-    return spark.createDataFrame(rows, schema)
-
-
-def annotated_profile(spark: SparkSession, tables: Mapping[str, DataFrame],
-                      dictionary: Mapping[str, str] = FIELD_DICTIONARY) -> DataFrame:
-    """The profile of every table with position, type, nullability and description.
-
-    The description table is one row per column of the schemas, so it is joined by
-    broadcast; its size is bounded by the schema, not the data.
-    """
-    stats = profile(tables)
-    catalog = column_catalog(spark, tables, dictionary)
-    return (stats.join(F.broadcast(catalog), ["table_name", "column_name"], "left")
+def annotated_profile(tables: Mapping[str, DataFrame], dictionary: DataFrame) -> DataFrame:
+    """The profile of every table with position, type, nullability and description."""
+    meanings = dictionary.groupBy(F.lower("field").alias("field")).agg(F.min("description").alias("description"))
+    field = F.lower(F.concat_ws(".", "table_name", "column_name"))
+    return (profile(tables).withColumn("field", field).join(meanings, "field", "left")
             .select("table_name", "column_name", "position", "data_type", "nullable", "row_count",
                     "null_count", "min_value", "max_value", "mean_value", "description")
             .orderBy("table_name", "position"))
-
-
-__all__ = ["FIELD_DICTIONARY", "describe", "column_catalog", "annotated_profile"]

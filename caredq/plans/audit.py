@@ -151,8 +151,7 @@ SELECT conv_id, turn, coalesce(array_to_string(hist, chr(10)), '') AS history FR
 
 
 _NW = "[^a-z0-9_]"
-_BLANKED = ("lower(regexp_replace(regexp_replace(coalesce(sql, ''), '''[^'']*''', '''''', 'g'), "
-            "'\"[^\"]*\"', '\"\"', 'g'))")
+_BLANKED = "lower(regexp_replace(coalesce(sql, ''), '''[^'']*''|\"[^\"]*\"', '''''', 'g'))"
 _CTES = (f"CASE WHEN regexp_matches(t, '(^|{_NW})(with)($|{_NW})') "
          f"THEN regexp_extract_all(t, '(^|{_NW})([a-z_][a-z0-9_]*){_WS}+as{_WS}*\\(', 2) ELSE [] END")
 _CATALOG_TABLES = ", ".join(f"'{t}'" for t in HOSPITAL_TABLES)

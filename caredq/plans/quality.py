@@ -185,7 +185,7 @@ def profile_numeric(spark: SparkSession, warehouse: str) -> DataFrame:
 def profile_annotated(spark: SparkSession, warehouse: str) -> DataFrame:
     """Profile of every table with each column's type, nullability and description."""
     from caredq.operators.dictionary import annotated_profile
-    return annotated_profile(spark, read_tables(spark, warehouse))
+    return annotated_profile(read_tables(spark, warehouse), read_table(spark, warehouse, "field_dictionary"))
 
 
 # ---- scores ------------------------------------------------------------------------

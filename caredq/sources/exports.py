@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from caredq.sources.tables import latest_version, list_versions, write_version
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Spaces at either end of a value are part of it.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, root: str) -> str:

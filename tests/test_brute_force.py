@@ -297,11 +297,10 @@ def test_annotated_profile_against_pandas(spark, odd_dir):
     import pyarrow.parquet as pq
 
     from caredq.operators.dictionary import annotated_profile
-    # A made-up dictionary: an exact key, a key found by containment, and no entry.
-    words = {"patients.patient_id": "exact", "encounters.visit_date_text": "contains visit_date",
-             "claims_and_billing.billed_amount": "billed"}
-    got = {(r.table_name, r.column_name): r
-           for r in annotated_profile(spark, read_tables(spark, odd_dir), words).collect()}
+    # A made-up dictionary: a field named like another table's gets no description from it.
+    words = spark.createDataFrame([("patients.patient_id", "exact"), ("patients.marital_status", "married or not"),
+                                   ("claims_and_billing.billed_amount", "billed")], "field string, description string")
+    got = {(r.table_name, r.column_name): r for r in annotated_profile(read_tables(spark, odd_dir), words).collect()}
     expected_keys = set()
     for table in HOSPITAL_TABLES:
         arrow = pq.read_table(os.path.join(odd_dir, f"{table}.parquet"))
@@ -325,7 +324,7 @@ def test_annotated_profile_against_pandas(spark, odd_dir):
                 assert row.min_value is None and row.max_value is None and row.mean_value is None
     assert set(got) == expected_keys
     assert got[("patients", "patient_id")].description == "exact"
-    assert got[("encounters", "visit_date")].description == "contains visit_date"
     assert got[("claims_and_billing", "billed_amount")].description == "billed"
-    assert got[("encounters", "patient_id")].description == "exact"
+    assert got[("encounters", "patient_id")].description is None
+    assert got[("lab_tests", "status")].description is None
     assert got[("providers", "location")].description is None

@@ -146,3 +146,25 @@ def test_flagged_export_counts_match_files_and_aggregate(spark, scratch, odd_dir
     assert got == expected
     for name, (_, rows) in got.items():
         assert exports.read_csv(spark, os.path.join(out, name)).count() == rows, name
+
+
+def test_run_log_keeps_runs_whose_fields_have_other_types(spark, scratch):
+    lines = ['{"run_id": "a", "tokens_in": 12.0, "total_latency_s": "3.1", "more": {"x": 1}}',
+             '{"run_id": "b", "events": [{"type": "llm_call", "tokens_in": "7", "odd": []}, {"type": "tool_call"}]}',
+             "", "{\"run_id\": \"cut", "[1]", '{"run_id": "c"} {"run_id": "d"}']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/log")
+    a, b = read_run_log(spark, f"{scratch}/log").orderBy("run_id").collect()
+    assert (a.run_id, a.tokens_in, a.total_latency_s, a.events) == ("a", 12, 3.1, None)
+    assert [(e.type, e.tokens_in) for e in b.events] == [("llm_call", 7), ("tool_call", None)]
+
+
+def test_csv_export_keeps_spaces(spark, scratch):
+    from caredq.sources.exports import read_csv, write_csv
+    write_csv(spark.createDataFrame([(" female",), ("I10 ",)], "v string"), f"{scratch}/csv")
+    assert {r.v for r in read_csv(spark, f"{scratch}/csv").collect()} == {" female", "I10 "}
+
+
+def test_apostrophe_in_a_quoted_name_hides_no_table(spark):
+    from caredq.operators.sql_audit import unknown_tables
+    df = spark.createDataFrame([("SELECT \"it's\" FROM foo_tbl WHERE a = 'x'",)], "sql string")
+    assert [x.table_name for x in df.select(unknown_tables("sql", ["patients"]).alias("u")).first().u] == ["foo_tbl"]
