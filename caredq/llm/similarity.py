@@ -9,8 +9,10 @@ when their sets' Jaccard similarity is at least 0.8; classes follow the links.
    least one shingle among the first fifth (and one more), and two among the first fifth and two.
 3. Small sets are looked up by every pair of those shingles, large ones by every single one
    (inverted lists).  The size between them is where the estimated costs are least.
-4. In each list, sets are compared with the one with the smallest id, then those still in
-   different classes with each other.  Every link is verified on the whole sets.
+4. In each list, sets are compared with the one that has the fewest shingles of its own, in a
+   group of near copies the one that the others were made from; then those still in different
+   classes with each other, each pair in the first list that it shares.  Every link is verified
+   on the whole sets.
 
 Null and empty texts have no shingles and no links; texts of fewer than five words are one
 shingle.  A missing id counts as larger than any other.
@@ -100,20 +102,29 @@ def _prefix(n: int, percent: int) -> int:
     return int(n - -(-n * percent // 100) + 1)
 
 
+def _prefix_size(percent: int) -> Column:
+    return (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+
+
+def _shared_prefix(percent: int) -> Column:
+    """The shingles that light lists are made from: those of the first fifth and two that other sets have too."""
+    size = F.greatest(_prefix_size(percent) + 1 - F.col("own"), F.lit(0)).cast("int")
+    return F.slice("shingles", F.col("own").cast("int") + 1, size)
+
+
 def _lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``id``: the lists that linked sets meet in."""
+    """``key``, ``id``, ``own``, ``light``: the lists that linked sets meet in, keyed by two shingles (light) or one."""
     # Linked sets' sizes lie in the same or neighbouring classes.
     band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent)).cast("int")
-    prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    sets = sets.withColumn("band", band).withColumn("m", F.greatest(prefix - F.col("own"), F.lit(0)).cast("int"))
+    sets = sets.withColumn("band", band).withColumn("m", F.greatest(_prefix_size(percent) - F.col("own"), F.lit(0)).cast("int"))
     costs = sets.groupBy("band").agg(F.sum("lengths").alias("scan"), F.sum("m").alias("singles"), F.sum(F.col("m") * (F.col("m") + 1) / 2).alias("subsets")).collect()
     total = lambda x: sum(ENTRY * r.subsets if r.band <= x else ENTRY * r.singles + r.scan for r in costs)
     border = min([-1, *(r.band for r in costs)], key=total)
-    at = F.col("own").cast("int") + 1
-    two = F.when(F.col("own") < prefix + 1, F.slice("shingles", at, F.col("m") + 1)).otherwise(F.array().cast("array<long>"))
+    two = _shared_prefix(percent)
     pairs = F.flatten(F.transform(two, lambda x, i: F.transform(F.slice(two, i + 2, F.size(two)), lambda y: F.xxhash64(x, y))))
-    light = sets.where(F.col("band") <= border + 1).select("id", F.explode(pairs).alias("key"))
-    heavy = sets.where((F.col("band") > border) & (F.col("m") > 0)).select("id", F.explode(F.slice("shingles", at, F.col("m"))).alias("key"))
+    light = sets.where(F.col("band") <= border + 1).select("id", "own", F.lit(True).alias("light"), F.explode(pairs).alias("key"))
+    one = F.slice("shingles", F.col("own").cast("int") + 1, F.col("m"))
+    heavy = sets.where((F.col("band") > border) & (F.col("m") > 0)).select("id", "own", F.lit(False).alias("light"), F.explode(one).alias("key"))
     return light.unionByName(heavy)
 
 
@@ -143,16 +154,20 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     sets = stored(merged, "distinct-sets")
     lists = stored(_lists(sets, percent), "lists")
 
-    centres = lists.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("last")).where("x <> last")
-    pairs = lists.join(centres, "key").where("id <> x").select("x", F.col("id").alias("y")).distinct()
+    centres = lists.groupBy("key").agg(F.min(F.struct("own", "id"))["id"].alias("x"), F.count("*").alias("held")).where("held > 1")
+    pairs = lists.join(centres, "key").where("id <> x").select(F.least("x", "id").alias("x"), F.greatest("x", "id").alias("y")).distinct()
     links = stored(_verified(pairs, sets, percent), "links")
 
     classes = components(links)
     lists = lists.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = lists.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
-    rest = stored(lists.join(mixed.select("key"), "key").join(sets.select("id", "n", "sketch"), "id"), "mixed-lists")
+    rest = lists.drop("own").join(mixed.select("key"), "key").join(
+        sets.select("id", "n", "sketch", _shared_prefix(percent).alias("prefix")), "id")
+    rest = stored(rest, "mixed-lists")
+    both = F.array_intersect("l.prefix", "r.prefix")
+    first = F.col("l.key") == F.when(F.col("l.light"), F.xxhash64(both[0], F.get(both, F.lit(1)))).otherwise(both[0])
     across = rest.alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-                                  & (F.col("l.component") != F.col("r.component")) & _near("l", "r", percent))
+                                  & (F.col("l.component") != F.col("r.component")) & _near("l", "r", percent) & first)
     more = _verified(across.select(F.col("l.id").alias("x"), F.col("r.id").alias("y")).distinct(), sets, percent)
     classes = components(links.unionByName(more))
 

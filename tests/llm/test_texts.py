@@ -85,7 +85,7 @@ def test_repeated_bytes(docs, texts):
     same([(*r[:4], bytes(r[4])) for r in suffixes.drop_repeated_bytes(docs).collect()], expected)
 
 
-def test_similar_documents(docs, texts):
+def similar_classes(texts):
     sets = []
     for _, t in texts:
         w = words(lower(t))
@@ -97,8 +97,28 @@ def test_similar_documents(docs, texts):
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     assert sum(i != g for i, g in group.items()) > 10
-    same(similarity.link_similar(docs).collect(),
-         [(i, len(s), group[k]) for (i, _), k, s in zip(texts, ids(texts), sets)])
+    return [(i, len(s), group[k]) for (i, _), k, s in zip(texts, ids(texts), sets)]
+
+
+def test_similar_documents(docs, texts):
+    same(similarity.link_similar(docs).collect(), similar_classes(texts))
+
+
+@pytest.mark.parametrize("entry_cost", [0, 1 << 40])
+def test_edited_copies_that_link_only_in_part(spark, monkeypatch, entry_cost):
+    """Copies with edits at different places: many share lists, and only some pairs are near enough."""
+    monkeypatch.setattr(similarity, "ENTRY", entry_cost)
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(150)]
+    texts = []
+    for i in range(60):
+        copy = list(base)
+        for _ in range(rng.randint(2, 5)):
+            copy[rng.randrange(150)] = f"new{rng.randrange(10 ** 6)}"
+        texts.append((i, " ".join(copy)))
+    expected = similar_classes(texts)
+    assert len({row[2] for row in expected}) > 3
+    same(similarity.link_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect(), expected)
 
 
 def test_repeated_lines(docs, texts):
