@@ -20,6 +20,8 @@ UPLOAD_LABEL = "Uploaded Dataset"
 UPLOAD_COLUMNS = ("billed_amount", "paid_amount", "claim_status")
 # Largest sample taken with a per-task top-k; larger samples use distributed numbering.
 TOP_K_MAX = 100_000
+# Copies of one row that a sample numbers in one go.
+COPY_BLOCK = 1 << 16
 
 
 def denial_trend(claims: DataFrame, date_col: str = "claim_billing_date",
@@ -100,19 +102,28 @@ def billed_sample(claims: DataFrame, n: int = 3000, seed: int = 42,
                   value_col: str = "billed_amount") -> DataFrame:
     """A repeatable uniform sample of ``min(n, m)`` non-null amounts, sorted ascending.
 
-    Each row gets a 64-bit hash of the seed and its whole content as its random key,
-    and the ``n`` smallest keys win: exact size and no dependence on partitioning.
-    One aggregate counts all rows and the rows below each threshold of a halving
-    ladder over the key range; the tightest threshold that still holds ``n`` rows
-    then drops all others before the final top-``n`` merge.  Because the keys are
-    uniform, that keeps at most about ``2n`` rows however large the table is, and the
-    choice is exact (every one of the ``n`` smallest keys lies below it), so the
-    table is read twice in all.
+    Each row gets a 64-bit hash as its random key, and the ``n`` smallest keys win: exact
+    size and no dependence on partitioning.  Identical rows are counted first and then
+    numbered, and the key is taken from the seed, the row and its number, so each copy is
+    as likely to be taken as any other row.  One aggregate counts all rows and the rows
+    below each threshold of a halving ladder over the key range; the tightest threshold
+    that still holds ``n`` rows then drops all others before the final top-``n`` merge.
+    Because the keys are uniform, that keeps at most about ``2n`` rows however large the
+    table is, and the choice is exact (every one of the ``n`` smallest keys lies below it).
     """
     cols = [F.col(f"`{c}`") for c in claims.columns]
-    keyed = (claims.where(F.col(value_col).isNotNull())
-             .select(F.col(value_col).cast("double").alias(value_col),
-                     F.xxhash64(F.lit(seed), *cols).alias("_k")))
+    counted = (claims.where(F.col(value_col).isNotNull())
+               .select(F.col(value_col).cast("double").alias(value_col), F.xxhash64(*cols).alias("_row"))
+               .groupBy(value_col, "_row").agg(F.count(F.lit(1)).alias("_copies")))
+    # Copies are numbered in blocks; those of a row with many copies are dealt out to all tasks.
+    last = F.floor((F.col("_copies") - 1) / COPY_BLOCK)
+    many = (counted.where(F.col("_copies") > COPY_BLOCK)
+            .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last))).repartition("_row", "_block"))
+    blocks = counted.where(F.col("_copies") <= COPY_BLOCK).withColumn("_block", F.lit(0).cast("long")).unionByName(many)
+    start = F.col("_block") * COPY_BLOCK
+    keyed = (blocks.select(value_col, "_row", F.explode(
+        F.sequence(start, F.least(start + COPY_BLOCK, F.col("_copies")) - 1)).alias("_copy"))
+        .select(value_col, F.xxhash64(F.lit(seed), "_row", "_copy").alias("_k")))
     # Threshold j keeps keys below -2^63 + 2^(64 - j), a 2^-j share of the key range.
     ladder = [-(2 ** 63) + 2 ** (64 - j) for j in range(1, 64)]
     stats = keyed.agg(F.count(F.lit(1)).alias("m"),
@@ -157,18 +168,20 @@ def find_columns(df: DataFrame, wanted: Sequence[str] = UPLOAD_COLUMNS) -> dict[
     return {w: lowered[w.lower()] for w in wanted}
 
 
-def lenient_amount(c: Column) -> Column:
-    """Text or numbers read as a number; anything that is not a finite number is 0.
+NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+# Amounts below this are added up exactly, larger ones as doubles.
+EXACT_BELOW = 1e18
 
-    Decimal text keeps its exact value; other numeric forms go through double.
-    """
+
+def lenient_total(c: Column) -> Column:
+    """The sum of text or numbers; what isn't a finite decimal number (``n/a``, ``12d``, ``0x10``) counts 0."""
     text = c.cast("string")
-    as_double = text.try_cast("double")
-    exact = text.try_cast("decimal(38,10)")
-    number = F.coalesce(exact, as_double.try_cast("decimal(38,10)"))
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
-    return F.when(finite, F.coalesce(number, F.lit(0).cast("decimal(38,10)"))).otherwise(
-        F.lit(0).cast("decimal(38,10)"))
+    number = F.when(text.rlike(NUMBER), F.trim(text).try_cast("double"))
+    finite = F.abs(number) < F.lit(float("inf"))
+    small = F.abs(number) < F.lit(EXACT_BELOW)
+    exact = F.coalesce(F.trim(text).try_cast("decimal(38,10)"), number.try_cast("decimal(38,10)"))
+    return (F.coalesce(F.sum(F.when(small, exact)).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(F.when(finite & ~small, number)), F.lit(0.0)))
 
 
 # White space as Python's str.strip() sees it.
@@ -199,12 +212,11 @@ def upload_kpi(df: DataFrame, label: str = UPLOAD_LABEL, validate: bool = True)
     billed, paid, status = (F.col(f"`{mapping[c]}`") for c in UPLOAD_COLUMNS)
     is_denied = F.lower(strip_text(status.cast("string"))) == F.lit("denied")
     agg = df.agg(
-        F.sum(lenient_amount(billed)).alias("_b"), F.sum(lenient_amount(paid)).alias("_p"),
+        lenient_total(billed).alias("total_billed"), lenient_total(paid).alias("total_paid"),
         F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(is_denied, F.lit(False))).alias("_d"))
     return agg.select(
         F.lit(label).alias("period_label"),
-        F.coalesce(F.col("_b").cast("double"), F.lit(0.0)).alias("total_billed"),
-        F.coalesce(F.col("_p").cast("double"), F.lit(0.0)).alias("total_paid"),
+        "total_billed", "total_paid",
         F.when(F.col("rows") > 0, F.col("_d") / F.col("rows")).otherwise(F.lit(0.0)).alias("denial_rate"),
         "rows")
 

@@ -54,22 +54,23 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 BATCH_MARKER = "_batch"
 
 
-def _applied_batch(spark: SparkSession, version: str) -> str | None:
+def _applied_batches(spark: SparkSession, version: str) -> list[str]:
+    """The ids of all batches that made this version, oldest first."""
     fs, marker = tables._fs(spark, version + "/" + BATCH_MARKER)
     if not fs.exists(marker):
-        return None
+        return []
     stream = fs.open(marker)
     try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
     finally:
         stream.close()
 
 
-def _mark_batch(spark: SparkSession, version: str, batch_id: str) -> None:
+def _mark_batches(spark: SparkSession, version: str, batch_ids: Sequence[str]) -> None:
     fs, marker = tables._fs(spark, version + "/" + BATCH_MARKER)
     out = fs.create(marker, True)
     try:
-        out.write(bytearray(batch_id.encode("utf-8")))
+        out.write(bytearray("\n".join(batch_ids).encode("utf-8")))
     finally:
         out.close()
 
@@ -79,21 +80,16 @@ def merge_into_snapshot_table(spark: SparkSession, root: str, batch: DataFrame,
     """Merge ``batch`` into the versioned table at ``root``; returns the new version's path.
 
     The merged table is written as the next version beside the current one, so a
-    merge stopped half way leaves the current version in place.  With
-    ``batch_id``, a batch already applied (recorded with the newest version) is
-    skipped; applying the same batch again gives the same table in any case.
+    merge stopped half way leaves the current version in place.  With ``batch_id``
+    (one line of text), a batch that was ever applied is skipped, also after later
+    ones: each version records the ids of all batches before it.
     """
     _, current = tables.latest_version(spark, root)
-    if batch_id is not None and _applied_batch(spark, current) == batch_id:
+    applied = _applied_batches(spark, current)
+    if batch_id in applied:
         return current
-    merged = upsert(spark.read.parquet(current), batch, key)
-    target = tables.write_parquet_version(merged, root)
-    if batch_id is not None:
-        _mark_batch(spark, target, batch_id)
+    target = tables.write_parquet_version(upsert(spark.read.parquet(current), batch, key), root)
+    applied += [batch_id] if batch_id is not None else []
+    if applied:
+        _mark_batches(spark, target, applied)
     return target
-
-
-def key_columns_check(df: DataFrame, key: str, columns: Sequence[str]) -> None:
-    missing = [c for c in (key, *columns) if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing column(s) {missing}")

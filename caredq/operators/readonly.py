@@ -64,6 +64,18 @@ def _hints(spark: SparkSession, err: AnalysisException) -> list[str]:
     return hints
 
 
+def _preview_names(columns: list[str]) -> list[str]:
+    """The column names, numbered from the second column of the same name on."""
+    names: list[str] = []
+    for c in columns:
+        name, n = c, 1
+        while name in names:
+            n += 1
+            name = f"{c}_{n}"
+        names.append(name)
+    return names
+
+
 def run_readonly_sql(spark: SparkSession, sql: str, max_rows: int = 500,
                      count_rows: bool = True, checked: tuple[str, str] | None = None) -> SqlOutcome:
     """Check and run one SELECT or WITH statement.
@@ -89,7 +101,8 @@ def run_readonly_sql(spark: SparkSession, sql: str, max_rows: int = 500,
         return SqlOutcome(False, SCHEMA_MISMATCH, str(err).splitlines()[0], hints=_hints(spark, err))
     try:
         count = frame.count() if count_rows else None
-        preview = [r.asDict(recursive=True) for r in frame.limit(max_rows).collect()]
+        named = frame.toDF(*_preview_names(frame.columns))
+        preview = [r.asDict(recursive=True) for r in named.limit(max_rows).collect()]
     except Exception as err:  # runtime failures such as ANSI arithmetic errors
         return SqlOutcome(False, SQL_EXECUTION_ERROR, str(err).splitlines()[0])
     return SqlOutcome(True, None, None, frame, count, preview)

@@ -40,40 +40,39 @@ def related_join(tables: Mapping[str, DataFrame], path: Sequence[str],
                  edges: Sequence[Edge] = EDGES) -> DataFrame:
     """Join ``path[0]`` to each following table along a declared edge.
 
-    Every step must link the new table to a table already in the chain; the key
-    columns are taken from that earlier table.  ``columns`` picks the columns kept
-    from each table (all by default); names must not collide.
+    Every step must link the new table to a table already in the chain.  ``columns``
+    picks the columns kept from each table (all by default).  A joined table's key
+    column is left out, as it equals the key it was joined on; its other columns whose
+    names are taken are called ``<table>_<column>``.
     """
     if not path:
         raise ValueError("empty join path")
+
     def pick(name: str) -> DataFrame:
-        df = tables[name]
-        if columns and name in columns:
-            return df.select(*columns[name])
-        return df
+        return tables[name].select(*columns[name]) if columns and name in columns else tables[name]
+
     out = pick(path[0])
-    joined = [path[0]]
+    # What each table's columns are called in the result.
+    names = {path[0]: {c: c for c in out.columns}}
     for name in path[1:]:
-        edge = None
-        for prev in reversed(joined):
+        for prev in reversed(names):
             try:
                 edge = find_edge(prev, name, edges)
                 break
             except InvalidJoin:
                 continue
-        if edge is None:
-            raise InvalidJoin(f"INVALID_JOIN: {name} has no declared relationship with {joined}")
-        right = pick(name)
-        if edge.child_table == name:
-            left_key, right_key = edge.parent_column, edge.child_column
         else:
-            left_key, right_key = edge.child_column, edge.parent_column
-        if left_key not in out.columns:
+            raise InvalidJoin(f"INVALID_JOIN: {name} has no declared relationship with {list(names)}")
+        left_key, right_key = edge.child_column, edge.parent_column
+        if edge.child_table == name:
+            left_key, right_key = right_key, left_key
+        if left_key not in names[prev]:
             raise InvalidJoin(f"INVALID_JOIN: key {left_key} was not kept for {name}")
-        rk = f"_rk_{name}"
-        right = right.withColumnRenamed(right_key, rk) if right_key in right.columns else right
-        out = out.join(right, out[left_key] == right[rk], how).drop(rk)
-        joined.append(name)
+        right, key = pick(name), f"_key_{name}"
+        called = {c: f"{name}_{c}" if c in out.columns else c for c in right.columns if c != right_key}
+        right = right.select(F.col(right_key).alias(key), *[F.col(c).alias(n) for c, n in called.items()])
+        out = out.join(right, out[names[prev][left_key]] == right[key], how).drop(key)
+        names[name] = called | {right_key: names[prev][left_key]}
     return out
 
 

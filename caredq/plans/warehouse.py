@@ -123,7 +123,7 @@ def register_views(spark: SparkSession, folder: str) -> None:
 
 
 def readonly_sql(spark: SparkSession, folder: str, statements=SAMPLE_STATEMENTS,
-                 max_rows: int = 500) -> DataFrame:
+                 preview_rows: int = 5) -> DataFrame:
     """Run each statement under the read-only guard: row count and preview, or a typed error.
 
     The statements are independent, so their Spark jobs are submitted side by side;
@@ -134,7 +134,8 @@ def readonly_sql(spark: SparkSession, folder: str, statements=SAMPLE_STATEMENTS,
 
     def run(item) -> tuple:
         statement, checked = item
-        return readonly.outcome_row(statement, readonly.run_readonly_sql(spark, statement, max_rows, checked=checked))
+        outcome = readonly.run_readonly_sql(spark, statement, preview_rows, checked=checked)
+        return readonly.outcome_row(statement, outcome, preview_rows)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(run, zip(statements, checks)))

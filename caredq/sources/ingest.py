@@ -71,14 +71,19 @@ def ingest(df: DataFrame, load_time: _dt.datetime = LOAD_TIME_DEFAULT,
     return typed.withColumn(LOAD_TIME_COLUMN, load_time_literal(load_time))
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV file or folder with a header, every column as text with its spaces kept.
+
+    Large files are split among tasks.  ``multi_line`` allows line breaks inside quoted
+    values, at the cost of one task per file.
+    """
+    keep = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return spark.read.options(**keep, multiLine=str(multi_line).lower()).csv(path)
+
+
+def read_extract(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A raw extract: CSV (header, all columns as text) or Parquet, by file extension."""
-    if path.lower().endswith(".csv"):
-        header = spark.read.option("header", "true").csv(path).schema
-        schema = StructType([StructField(f.name, StringType(), True) for f in header.fields])
-        return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-                .option("escape", '"').csv(path))
-    return spark.read.parquet(path)
+    return read_csv_text(spark, path, multi_line) if path.lower().endswith(".csv") else spark.read.parquet(path)
 
 
 def land_table(df: DataFrame, root: str) -> tuple[str, int]:

@@ -58,14 +58,23 @@ def test_reply_json_extract(spark, some_dir):
         assert got[r.answer_id] == py_reply(r.reply), r.reply
 
 
-def test_reply_two_objects_parse_as_nothing(spark):
+def test_replies_with_stated_results(spark):
     # Made-up model replies.
-    df = spark.createDataFrame([("a", '{"sql": "select 1"} {"sql": "select 2"}'),
-                                ("b", 'Sure: {"sql": " select 3 ", "tables_to_profile": ["x", 1, "y"]} done'),
-                                ("c", '{"sql": "select 4"'), ("d", "")], "answer_id string, reply string")
-    got = {r.answer_id: (r.parsed, r.sql, list(r.tables_to_profile)) for r in au.reply_json_extract(df).collect()}
-    assert got == {"a": (False, None, []), "b": (True, "select 3", ["x", "y"]), "c": (False, None, []),
-                   "d": (False, None, [])}
+    nothing = (False, None, [])
+    cases = [('{"sql": "select 1"} {"sql": "select 2"}', nothing), ('{"sql": "select 1"}, {"sql": "select 2"}', nothing),
+             ('{"sql": "select 1"}] {"sql": "select 2"}', nothing),
+             ('Sure: {"sql": " select 3 ", "tables_to_profile": ["x", 1, "y", "x"]} done', (True, "select 3", ["x", "y", "x"])),
+             ('{"sql": 4, "tables_to_profile": "x"}', (True, None, [])), ("{}", (True, None, [])),
+             ('{"tables_to_profile": ["a", "b", null, "c", "d", "e", "f", "g"]}', (True, None, list("abcdef"))),
+             ('{"sql": "select 4"', nothing), ("", nothing), (None, nothing), ("[1]", nothing), ("3", nothing),
+             ('{"sql": "a", "n": NaN}', nothing), ('{"sql": "a", "sql": "b"}', nothing),
+             ('{"a": ' * 5000 + "1" + "}" * 5000, nothing), ('[{"sql": "a"}]', nothing)]
+    df = spark.createDataFrame([(str(i), c[0]) for i, c in enumerate(cases)], "answer_id string, reply string")
+    got = {int(r.answer_id): (r.parsed, r.sql, list(r.tables_to_profile)) for r in au.reply_json_extract(df).collect()}
+    assert got == {i: c[1] for i, c in enumerate(cases)}
+    # Half of a surrogate pair must not end the job.
+    odd = spark.createDataFrame([("a", '{"sql": "\\ud83d"}')], "answer_id string, reply string")
+    assert au.reply_json_extract(odd).count() == 1 and au.reply_json_extract(odd).first().answer_id == "a"
 
 
 NW = "[^a-z0-9_]"
@@ -281,14 +290,26 @@ def test_context_buckets_do_not_change_history(spark, sf001, duck001, bucket_row
 @pytest.mark.parametrize("n", [0, 1, 50, 3000, 1_000_000])
 def test_sample_equals_smallest_keys(spark, sf001, n):
     from pyspark.sql import functions as F
+    from pyspark.sql import Window
     claims = read_table(spark, sf001, "claims_and_billing")
-    keys = claims.where("billed_amount is not null").select(
-        F.col("billed_amount").cast("double").alias("v"),
-        F.xxhash64(F.lit(42), *[F.col(c) for c in claims.columns]).alias("k")).toPandas()
+    row = F.xxhash64(*[F.col(c) for c in claims.columns])
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row")).cast("long") - 1
+    keys = claims.where("billed_amount is not null").select(F.col("billed_amount").cast("double").alias("v"), row.alias("row")) \
+        .select("v", F.xxhash64(F.lit(42), "row", copy).alias("k")).toPandas()
     expected = sorted(keys.sort_values(["k", "v"]).head(n).v.tolist())
     assert [r[0] for r in ops.billed_sample(claims, n=n, seed=42).collect()] == expected
 
 
+@pytest.mark.parametrize("block", [7, 1 << 16])
+def test_sample_is_fair_to_identical_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(ops, "COPY_BLOCK", block)
+    rows = spark.range(20_000).selectExpr("if(id < 10000, -1, id) AS id", "if(id < 10000, 1.0, 2.0) AS billed_amount")
+    for seed in range(4):
+        taken = [r[0] for r in ops.billed_sample(rows, n=1000, seed=seed).collect()]
+        assert len(taken) == 1000 and 420 < taken.count(1.0) < 580
+    assert taken == [r[0] for r in ops.billed_sample(rows.repartition(3, "id"), n=1000, seed=seed).collect()]
+
+
 def test_annotated_profile_against_pandas(spark, odd_dir):
     import math
     import os

@@ -102,6 +102,15 @@ def test_snapshot_merge_survives_stop_and_rerun(spark, scratch):
     assert [r.billing_id for r in first] == ["B1", "B2", "NB2"] and first[0].claim_status == "Paid"
 
 
+def test_retry_of_an_earlier_batch_changes_nothing(spark, scratch):
+    root, schema = f"{scratch}/claims", "billing_id string, claim_status string"
+    dedup.write_snapshot_table(spark.createDataFrame([("B1", "Pending")], schema), root)
+    first, second = (spark.createDataFrame([("B1", x)], schema) for x in ("Denied", "Paid"))
+    for batch, name in ((first, "a"), (second, "b"), (first, "a")):
+        dedup.merge_into_snapshot_table(spark, root, batch, "billing_id", name)
+    assert [tuple(r) for r in dedup.read_snapshot_table(spark, root).collect()] == [("B1", "Paid")]
+
+
 def test_merge_counts_repeated_batch_rows_once(spark):
     stored = spark.createDataFrame([("B1", "Pending"), ("B2", "Paid")], "billing_id string, claim_status string")
     batch = spark.createDataFrame([("B1", "Paid"), ("B1", "Paid"), ("B3", "Denied"), ("B3", "Denied")],

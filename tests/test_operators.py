@@ -13,6 +13,7 @@ from caredq.operators import claims as ops
 from caredq.operators import contracts as con
 from caredq.operators import relations as rel
 from caredq.operators.checks import row_check
+from caredq.sources.ingest import read_csv_text
 from caredq.sources.warehouse import read_tables
 
 
@@ -28,6 +29,28 @@ def test_related_join_follows_declared_edges(spark, sf0001):
         rel.related_join(t, ["denials", "encounters"])
 
 
+def test_related_join_of_whole_tables(spark, sf0001):
+    t = read_tables(spark, sf0001)
+    chain = rel.related_join(t, ["denials", "claims_and_billing", "encounters", "patients"])
+    assert len(set(chain.columns)) == len(chain.columns)
+    patient = "encounters_patient_id" if "encounters_patient_id" in chain.columns else "patient_id"
+    got = chain.select("denial_id", "claim_id", "billing_id", "department", F.col(patient).alias("p"), "gender")
+    wanted = rel.denial_claim_chain(t["denials"], t["claims_and_billing"], t["encounters"], t["patients"])
+    wanted = wanted.select("denial_id", "claim_id", "billing_id", "department", F.col("patient_id").alias("p"), "gender")
+    # The chain keeps the encounter's patient id, the direct query only one that a patient has.
+    assert got.count() == wanted.count()
+    assert got.drop("p").exceptAll(wanted.drop("p")).isEmpty()
+    assert wanted.where("p IS NOT NULL").exceptAll(got).isEmpty()
+
+
+def test_upload_from_a_file(spark, scratch):
+    # A made-up upload with untidy amounts and statuses.
+    with open(f"{scratch}/upload.csv", "w") as f:
+        f.write("BILLED_AMOUNT,Paid_Amount,Claim_Status\n1e30,12d, DENIED \n10.25,0x1p3,paid\n0.75,n/a,denied\n.5,1e999,\n")
+    row = ops.upload_snapshot(read_csv_text(spark, f"{scratch}/upload.csv")).first()
+    assert (row.total_billed, row.total_paid, row.denial_rate, row.rows) == (1e30 + 11.5, 0.0, 0.5, 4)
+
+
 def test_upload_rejections(spark):
     # Made-up uploads.
     ok = spark.createDataFrame([("10.5", "n/a", " DENIED ")], "Billed_Amount string, PAID_AMOUNT string, claim_status string")
