@@ -71,15 +71,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/caredq-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be checked with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark._jvm
@@ -88,9 +79,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_dir", "work_dir",
-           "local_path", "path_exists", "is_local"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_dir", "work_dir", "path_exists"]

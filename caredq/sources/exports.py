@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caredq.sources.tables import latest_version, list_versions, write_version
+from caredq.sources.tables import find_latest, write_version
 
 # Spaces at either end of a value are part of it.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
@@ -27,7 +27,8 @@ def write_csv(df: DataFrame, root: str) -> str:
 
 def read_csv(spark, root: str, schema=None) -> DataFrame:
     """Read the newest version of a CSV folder written by ``write_csv`` (or a plain CSV folder)."""
-    path = latest_version(spark, root)[1] if any(ok for _, _, ok in list_versions(spark, root)) else root
+    found = find_latest(spark, root)
+    path = found[1] if found else root
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)

@@ -71,17 +71,17 @@ def ingest(df: DataFrame, load_time: _dt.datetime = LOAD_TIME_DEFAULT,
     return typed.withColumn(LOAD_TIME_COLUMN, load_time_literal(load_time))
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A CSV file or folder with a header, every column as text with its spaces kept.
 
-    Large files are split among tasks.  ``multi_line`` allows line breaks inside quoted
-    values, at the cost of one task per file.
+    Quoted values may hold line breaks, which takes one task per file.  If they hold
+    none, turn ``multi_line`` off: large files are then split among tasks.
     """
     keep = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return spark.read.options(**keep, multiLine=str(multi_line).lower()).csv(path)
 
 
-def read_extract(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A raw extract: CSV (header, all columns as text) or Parquet, by file extension."""
     return read_csv_text(spark, path, multi_line) if path.lower().endswith(".csv") else spark.read.parquet(path)
 
@@ -106,13 +106,14 @@ REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
 
 def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_dir: str,
                       source_root: str | None = None,
-                      load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 9) -> DataFrame:
+                      load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 9,
+                      multi_line: bool = True) -> DataFrame:
     """Ingest every manifest entry into ``<target_dir>/<table>.parquet`` as a new version.
 
     A missing source is skipped with a warning (status ``missing``, no count); a
     missing ``source_root`` is an error.  Each table is written in parallel by
     Spark and counted from what was written, so a rerun after a stop rewrites every
-    table and gives the same result.
+    table and gives the same result.  ``multi_line`` is that of ``read_csv_text``.
     """
     if source_root is not None and not path_exists(spark, source_root):
         raise FileNotFoundError(f"source folder {source_root} does not exist")
@@ -121,7 +122,7 @@ def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_d
         if not path_exists(spark, source):
             log.warning("source for %s not found at %s; skipped", name, source)
             return name, "missing", None
-        typed = ingest(read_extract(spark, source), load_time)
+        typed = ingest(read_extract(spark, source, multi_line), load_time)
         _, rows = land_table(typed, f"{target_dir.rstrip('/')}/{name}.parquet")
         return name, "loaded", rows
 

@@ -25,41 +25,44 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def list_versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    """``(number, path, complete)`` of each version folder under ``root``, oldest first."""
+def list_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of each version folder under ``root``, complete or not, newest first."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
     out = []
     for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            try:
-                number = int(name[len(SNAPSHOT_PREFIX):])
-            except ValueError:
-                continue
-            path = status.getPath().toString()
-            marker = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-            out.append((number, path, bool(fs.exists(marker))))
-    return sorted(out)
+        number = status.getPath().getName().removeprefix(SNAPSHOT_PREFIX)
+        if status.isDirectory() and number.isdecimal():
+            out.append((int(number), status.getPath().toString()))
+    return sorted(out, reverse=True)
 
 
 def version_path(root: str, number: int) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{number:06d}"
 
 
+def find_latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and path of the newest complete version, if any; older ones aren't looked at."""
+    for number, path in list_versions(spark, root):
+        fs, marker = _fs(spark, path + "/_SUCCESS")
+        if fs.exists(marker):
+            return number, path
+    return None
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str]:
     """Number and path of the newest complete version."""
-    complete = [(n, p) for n, p, ok in list_versions(spark, root) if ok]
-    if not complete:
+    found = find_latest(spark, root)
+    if found is None:
         raise FileNotFoundError(f"no complete version under {root}")
-    return complete[-1]
+    return found
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
     """A folder past every existing version, complete or not."""
     existing = list_versions(spark, root)
-    return version_path(root, existing[-1][0] + 1 if existing else 0)
+    return version_path(root, existing[0][0] + 1 if existing else 0)
 
 
 def write_version(df: DataFrame, root: str, save: Callable[[DataFrameWriter, str], None]) -> str:

@@ -55,9 +55,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A table written by caredq is a folder of versions; its newest complete version
     is read.  Any other Parquet file or folder is read as it is.
     """
-    from caredq.sources.tables import list_versions, read_latest
+    from caredq.sources.tables import find_latest, read_latest
     path = table_path(folder, name)
-    if any(done for _, _, done in list_versions(spark, path)):
+    if find_latest(spark, path):
         return read_latest(spark, path)
     return spark.read.parquet(path)
 

@@ -100,9 +100,13 @@ def start_overpaid_quarantine(spark: SparkSession, source_dir: str, schema: Stru
     return _run(writer, checkpoint, available_now, processing_time)
 
 
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """Rows committed to the quarantine folder (uncommitted files are ignored)."""
-    return spark.read.parquet(quarantine_dir)
+def read_quarantine(spark: SparkSession, quarantine_dir: str, schema: StructType | None = None) -> DataFrame:
+    """Rows committed to the quarantine folder (uncommitted files are ignored).
+
+    With ``schema``, that of the claims, it can be read before the first row arrives.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(quarantine_dir)
 
 
 # ---- provider statistics ------------------------------------------------------------------

@@ -44,3 +44,11 @@ def test_trend_and_quarantine_across_restarts(spark, scratch):
     assert sorted(jobs.read_quarantine(spark, quarantine).collect()) == sorted(expected.collect())
     trend = {r.month: r for r in jobs.read_denial_trend(spark, table).collect()}
     assert trend["2024-01"].total_claims == 3 and trend["2024-01"].denied_claims == 2
+
+
+def test_quarantine_can_be_read_before_the_first_row(spark, scratch):
+    # Made-up claims, none of them overpaid.
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _wave(spark, [("B1", "C1", "2024-01-05", 100, 20, "Paid")], f"{scratch}/src")
+    jobs.start_overpaid_quarantine(spark, f"{scratch}/src", schema, f"{scratch}/ck", f"{scratch}/q").awaitTermination()
+    assert jobs.read_quarantine(spark, f"{scratch}/q", schema).collect() == []
