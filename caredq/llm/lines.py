@@ -5,8 +5,8 @@ least 20 characters found in at least three documents lose their lines everywher
 the document with the largest id.
 
 Two Bloom filters are filled over all documents: fingerprints seen at least once, and
-seen at least twice.  Only lines in the second one, the suspects, are shuffled; their keys
-are then counted exactly.  The filters grow with the texts up to a fixed size; fuller
+seen at least twice.  Only lines in the second one, the suspects, are shuffled; their keys'
+SHA-256 digests are then counted exactly.  The filters grow with the texts up to a fixed size; fuller
 filters let more lines through to the exact count, with the same result.
 
 A null text counts as one empty line.  Documents without an id stay as they are and
@@ -15,6 +15,7 @@ don't count; rows with the same id count as one document.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -33,6 +34,8 @@ MIN_DOCS = 3
 #: Bits of each filter at most; tasks hold them unpacked, in 128 MB each.
 MAX_FILTER_BITS = 1 << 27
 SLICE = 1 << 16
+#: Over how many tasks the rows of one line are spread.
+PARTS = 64
 
 
 class Lines:
@@ -130,7 +133,7 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_
             at = np.flatnonzero((lines.chars >= min_chars) & bits[one] & bits[two])
             _, first = np.unique(np.stack((lines.rows[at].astype(np.uint64), lines.prints[at])), axis=1, return_index=True)
             at = at[first]
-            keys = [lines.low[a:b].tobytes() for a, b in zip(lines.key_starts[at], lines.key_ends[at])]
+            keys = [hashlib.sha256(lines.low[a:b]).digest() for a, b in zip(lines.key_starts[at], lines.key_ends[at])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(lines.rows[at])), pa.array(lines.prints[at].view(np.int64)),
                  pa.array(keys, pa.binary())], ["doc_id", "line", "key"])
@@ -138,17 +141,21 @@ def repeated_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_
     kind = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", kind), T.StructField("line", T.LongType()),
                            T.StructField("key", T.BinaryType())])
-    rows = stored(docs.mapInArrow(suspects, schema), "lines")
-    keys = (rows.groupBy("key", "doc_id").agg(F.first("line").alias("line"))
-            .groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs))
-    lost = rows.join(keys.select("key", "keeper"), "key").where("doc_id <> keeper")
+    # A common line's rows are spread over parts; what is found about the line goes back to each part that has it.
+    rows = docs.mapInArrow(suspects, schema).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    rows = stored(rows, "lines")
+    parts = rows.select("key", "part", "doc_id").distinct().groupBy("key", "part").agg(
+        F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+    keys = parts.groupBy("key").agg(F.sum("n").alias("n"), F.max("keeper").alias("keeper"), F.collect_list("part").alias("parts"))
+    keys = keys.where(F.col("n") >= min_docs).select("key", "keeper", F.explode("parts").alias("part"))
+    lost = rows.join(keys, ["key", "part"]).where("doc_id <> keeper")
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
                         min_docs: int = MIN_DOCS, lines_into: str = "n_lines", dropped_into: str = "n_dropped") -> DataFrame:
     """``docs`` with the repeated lines cut from their texts, the number of lines before, and of those cut."""
-    lost = stored(repeated_lines(docs, doc_id, text, min_chars, min_docs), "lost-lines")
+    lost = repeated_lines(docs, doc_id, text, min_chars, min_docs)
     docs = docs.drop(lines_into, dropped_into)
     columns = docs.columns
     own_lost = "_lost" + "_" * max(map(len, columns))

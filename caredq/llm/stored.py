@@ -25,14 +25,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def attach(rows: DataFrame, found: DataFrame, key: str, values: str) -> DataFrame:
     """``rows`` with the column ``values`` of ``found``, which has one row a key; null without one.
 
-    ``found`` must be stored: its size is measured, and only a small one is broadcast.
-    Otherwise both sides are shuffled by the key, and ``found`` becomes the hash table, so
+    Both sides are shuffled by the key at every size, and ``found`` becomes the hash table, so
     that the rows with their texts need no sort.
     """
-    held = found.agg(F.count("*").alias("n"), F.sum(F.size(values)).alias("m")).first()
-    small = (held.n * 64 + (held.m or 0) * 8) <= BROADCAST_BYTES
-    found = found.select(F.col(key).alias("_key"), F.col(values).alias("_values"))
-    found = F.broadcast(found) if small else found.hint("shuffle_hash")
+    found = found.select(F.col(key).alias("_key"), F.col(values).alias("_values")).hint("shuffle_hash")
     rows = rows.drop(values)
     return rows.join(found, rows[key] == found["_key"], "left").drop("_key").withColumnRenamed("_values", values)
 
