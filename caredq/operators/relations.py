@@ -204,25 +204,23 @@ def department_costs(encounters: DataFrame, claims: DataFrame) -> DataFrame:
 def provider_distinct_counts_approx(encounters: DataFrame, claims: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct encounters, claims and patients per provider (HyperLogLog sketches).
 
-    Claims are first reduced to one mergeable sketch of billing ids per encounter,
-    so the join carries one row per encounter and a claim-heavy encounter is
-    combined map-side; sketches are then unioned per provider.  With ``lg_k`` 14
-    the relative standard error is under 1%.
+    Every sketch belongs to a provider: encounters and patients are counted without a
+    join, and claims look up their encounter's provider, from the left side, which
+    adaptive execution can split where one encounter has many claims.  With ``lg_k``
+    14 the relative standard error is under 1%.
     """
-    per_enc = (claims.where(F.col("encounter_id").isNotNull())
-               .groupBy(F.col("encounter_id").alias("_enc"))
-               .agg(F.hll_sketch_agg("billing_id", lg_k).alias("_claims")))
-    enc = encounters.select("encounter_id", "provider_id", "patient_id")
-    joined = enc.join(per_enc, enc["encounter_id"] == per_enc["_enc"], "left")
-    agg = joined.groupBy("provider_id").agg(
-        F.hll_sketch_agg("encounter_id", lg_k).alias("_e"),
-        F.hll_union_agg("_claims", True).alias("_c"),
-        F.hll_sketch_agg("patient_id", lg_k).alias("_p"))
-    return agg.select(
-        "provider_id",
-        F.hll_sketch_estimate("_e").cast("double").alias("encounters_approx"),
-        F.coalesce(F.hll_sketch_estimate("_c"), F.lit(0)).cast("double").alias("claims_approx"),
-        F.hll_sketch_estimate("_p").cast("double").alias("patients_approx"))
+    seen = encounters.groupBy("provider_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("encounter_id", lg_k)).alias("_e"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).alias("_p"))
+    providers = (encounters.where(F.col("encounter_id").isNotNull())
+                 .select("encounter_id", F.col("provider_id").alias("_provider")).distinct())
+    billed = (claims.select("encounter_id", "billing_id").join(providers, "encounter_id")
+              .groupBy("_provider").agg(F.hll_sketch_estimate(F.hll_sketch_agg("billing_id", lg_k)).alias("_c")))
+    joined = seen.join(billed, F.col("provider_id").eqNullSafe(F.col("_provider")), "left")
+    return joined.select(
+        "provider_id", F.col("_e").cast("double").alias("encounters_approx"),
+        F.coalesce("_c", F.lit(0)).cast("double").alias("claims_approx"),
+        F.col("_p").cast("double").alias("patients_approx"))
 
 
 def source_reconcile(sources: Mapping[str, DataFrame]) -> DataFrame:
