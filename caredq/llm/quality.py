@@ -1,11 +1,13 @@
 """Score documents for quality and abuse from weak labels.
 
-Heuristic labellers vote on each document or abstain.  Expectation-maximisation estimates how
-often each is right from how often they agree, over all documents; where people have labelled
-a document, their label stands.  Only the number of documents for each pattern of votes reaches
-the driver.  The labels' posteriors then train a linear scorer on hashed words and word
-beginnings, on about ``SAMPLE`` documents, those with people's labels if there are any, and
-the scorer rates every document.
+Labellers vote on each document or abstain.  Expectation-maximisation estimates how often each
+is right from how often they agree, over all documents; people's labels are further votes.  Only
+the number of documents for each pattern of votes reaches the driver.  The labels' posteriors then
+train a linear scorer on hashed words and word beginnings, on about ``SAMPLE`` documents with and
+without people's labels, and the scorer rates every document.
+
+Abuse has three labellers: a list of insults, and two that learn from examples in any language,
+one by words and one by word beginnings.
 
 Null and empty texts have no features and quality 0.  A missing id is kept.
 """
@@ -31,9 +33,18 @@ STEM = 5
 LETTER = np.zeros(256, dtype=bool)
 LETTER[0x61:0x7B] = LETTER[0x80:] = True
 GOOD, BAD, ABSTAIN = 1, 0, -1
-#: English insults.
-INSULTS = (b"clown", b"disgusting", b"idiot", b"loser", b"moron", b"pathetic", b"scum", b"stupid", b"trash", b"worthless")
+#: English, French, German and Spanish insults.
+INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
+           "abruti", "connard", "crétin", "dégoûtant", "imbécile", "minable", "ordure",
+           "abschaum", "arschloch", "dummkopf", "trottel", "versager", "widerlich",
+           "asqueroso", "escoria", "estúpido", "idiota", "imbécil", "patético")
 QUALITY = ("symbols", "capitals", "repeats", "lengths", "bars")
+ABUSE = ("insults", "words", "beginnings")
+#: How often people's labels are right.
+PEOPLE = 0.98
+
+#: A learned labeller's weights, and which features abusive examples have.
+Learned = tuple[np.ndarray, np.ndarray]
 
 
 class _Features:
@@ -80,29 +91,29 @@ class _Features:
             "repeats": vote((distinct / count < 0.15) & (count >= 20), distinct / count > 0.3),
             "lengths": vote((size < 2) | (size > 14), (size > 3) & (size < 9)),
             "bars": vote(bars > 0.05, bars == 0),
-            "insults": np.where(np.bincount(self.words.rows()[insults], minlength=self.n) > 0, GOOD, BAD),
+            "insults": np.where(np.bincount(self.words.rows()[insults], minlength=self.n) > 0, GOOD, ABSTAIN),
         }
 
 
 def _insults() -> np.ndarray:
-    data, offsets = data_of(pa.array([x.decode() for x in INSULTS]))
+    data, offsets = data_of(pa.array(INSULTS))
     return Prefix(byte_values(data)).of(offsets[:-1], offsets[1:])
 
 
-def agreement(votes: np.ndarray, said: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
-    """The probability of the positive label for each pattern of ``votes``, given what people ``said`` and how
-    many documents have it."""
-    cast = votes != ABSTAIN
-    right = np.full((2, votes.shape[1]), 0.8)
-    prior, truth = 0.5, np.zeros(len(votes))
+def agreement(votes: np.ndarray, said: np.ndarray, counts: np.ndarray, prior: float = 0.5, steps: int = 50) -> np.ndarray:
+    """The probability of the positive label for each pattern of ``votes`` and of what people ``said``, given how
+    many documents have it.  ``prior`` is the share of positive ones to start from."""
+    values = (BAD, GOOD, ABSTAIN)
+    # How often each labeller says each value of bad and of good ones; at first, it is right four times in five.
+    rates = [np.tile(np.array(x)[:, None], votes.shape[1]) for x in ((0.4, 0.1, 0.5), (0.1, 0.4, 0.5))]
+    people = np.where(said == ABSTAIN, 0, np.where(said == GOOD, 1, -1)) * np.log(PEOPLE / (1 - PEOPLE))
+    truth = np.zeros(len(votes))
     for _ in range(steps):
-        good = np.log(prior) + (cast * np.log(np.where(votes == GOOD, right[1], 1 - right[1]))).sum(axis=1)
-        bad = np.log(1 - prior) + (cast * np.log(np.where(votes == BAD, right[0], 1 - right[0]))).sum(axis=1)
-        truth = np.where(said == ABSTAIN, 1 / (1 + np.exp(np.clip(bad - good, -50, 50))), said)
-        for label, weight in ((1, truth * counts), (0, (1 - truth) * counts)):
-            # Starts from labellers that are right four times in five.
-            right[label] = (((votes == label) * weight[:, None]).sum(axis=0) + 8) / ((cast * weight[:, None]).sum(axis=0) + 10)
-        right = np.clip(right, 0.01, 0.99)
+        bad, good = (sum((votes == v) * np.log(r) for v, r in zip(values, rate)).sum(axis=1) for rate in rates)
+        truth = 1 / (1 + np.exp(np.clip(bad - good - people - np.log(prior / (1 - prior)), -50, 50)))
+        for label, weight in enumerate(((1 - truth) * counts, truth * counts)):
+            start = ((4, 1, 5), (1, 4, 5))[label]
+            rates[label] = np.stack([((votes == v) * weight[:, None]).sum(axis=0) + n for v, n in zip(values, start)]) / (weight.sum() + 10)
         prior = np.clip((truth * counts).sum() / max(counts.sum(), 1), 0.01, 0.99)
     return truth
 
@@ -128,45 +139,95 @@ def fit_scorer(rows: np.ndarray, places: np.ndarray, truth: np.ndarray, steps: i
     return weights
 
 
+def abuse_votes(rows: np.ndarray, places: np.ndarray, insults: np.ndarray, learned: list[Learned]) -> list[np.ndarray]:
+    """The votes on abuse, in the order of ``ABUSE``, of documents with these features and votes by ``insults``.
+
+    A learned labeller calls a document clean only if enough of it is familiar from abusive examples: it can't
+    tell for a language without any."""
+    votes, n = [insults], len(insults)
+    for half, (weights, familiar) in enumerate(learned):
+        mine = places // (FEATURES // 2) == half
+        own, at = rows[mine], places[mine]
+        score = np.bincount(own, weights[at], n) + weights[-1]
+        known = np.bincount(own, familiar[at], n) / np.maximum(np.bincount(own, minlength=n), 1)
+        votes.append(np.where(score > 1, GOOD, np.where((score < -2.2) & (known > 0.3), BAD, ABSTAIN)))
+    return votes
+
+
+def learn_abuse(rows: np.ndarray, places: np.ndarray, toxic: np.ndarray, insults: np.ndarray) -> list[Learned]:
+    """Labellers by words and by word beginnings.
+
+    Examples are what people called ``toxic`` or not.  While there are none of a kind, documents with ``insults``
+    stand in for toxic ones and others for clean ones."""
+    marks = toxic
+    if not (marks == GOOD).any():
+        marks = np.where((marks == ABSTAIN) & (insults == GOOD), GOOD, marks)
+    if not (marks == BAD).any():
+        marks = np.where(marks == ABSTAIN, BAD, marks)
+    chosen = np.flatnonzero(marks != ABSTAIN)
+    number = np.full(len(marks), -1)
+    number[chosen] = np.arange(len(chosen))
+    learned = []
+    for half in (0, 1):
+        mine = (number[rows] >= 0) & (places // (FEATURES // 2) == half)
+        own, truth = number[rows[mine]], marks[chosen].astype(float)
+        familiar = np.bincount(places[mine], truth[own], PLACES) >= 2
+        learned.append((fit_scorer(own, places[mine], truth).astype(np.float32), familiar))
+    return learned
+
+
+def _sample(docs: DataFrame, said: DataFrame) -> DataFrame:
+    """About ``SAMPLE`` documents: up to half are any that people labelled, the others are drawn from all."""
+    labelled, total = said.count(), docs.count()
+    chance = lambda n, of, *by: F.pmod(F.xxhash64(*by), F.lit(1 << 20)) < n / max(of, 1) * (1 << 20)
+    held = min(labelled, SAMPLE // 2)
+    marked = said.where(chance(held, labelled, "doc_id")).select("doc_id", F.lit(True).alias("marked"))
+    found = docs.join(F.broadcast(marked), "doc_id", "left")
+    found = found.where(F.col("marked") | chance(SAMPLE - held, total - held, "doc_id", "text")).drop("marked")
+    return found.join(said, "doc_id", "left").select("text", "said", "toxic").fillna(ABSTAIN, ["said", "toxic"])
+
+
 def rate(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs``' ids with ``quality`` and ``toxicity`` from 0 to 1, and ``kept``: good and not abusive.
 
     ``labels`` has ``doc_id`` and the numbers ``quality`` and ``toxic``, 0 or 1 or null."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     said = labels.groupBy("doc_id").agg(F.max("quality").alias("said"), F.max("toxic").alias("toxic"))
-    names = [*QUALITY, "insults"]
+    names = [*QUALITY, *ABUSE]
+
+    sample = _sample(docs, said).toArrow().combine_chunks()
+    rows, places, cast, n = [], [], [], 0
+    for batch in pieces(sample.to_batches(), "text"):
+        features = _Features(batch.column("text"))
+        rows.append((features.rows + n).astype(np.int32))
+        places.append(features.places.astype(np.int32))
+        cast.append(np.stack([features.cast[c] for c in (*QUALITY, "insults")]))
+        n += batch.num_rows
+    rows, places = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (rows, places))
+    cast = np.concatenate(cast, axis=1) if cast else np.zeros((len(QUALITY) + 1, 0), int)
+    people, toxic = (sample.column(c).to_numpy() for c in ("said", "toxic"))
+    del sample
+    learned = learn_abuse(rows, places, toxic, cast[-1])
+    lists = docs.sparkSession.sparkContext.broadcast(learned)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            found = _Features(batch.column("text")).cast
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[n].astype(np.int32)) for n in names)],
-                                             ["doc_id", *names])
+            found = _Features(batch.column("text"))
+            votes = [*(found.cast[c] for c in QUALITY), *abuse_votes(found.rows, found.places, found.cast["insults"], lists.value)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(v.astype(np.int32)) for v in votes)], ["doc_id", *names])
 
     kind = docs.schema["doc_id"].dataType
     voted = docs.mapInArrow(vote, T.StructType([T.StructField("doc_id", kind), *(T.StructField(n, T.IntegerType()) for n in names)]))
     voted = voted.join(said, "doc_id", "left").fillna(ABSTAIN, ["said", "toxic"])
     patterns = voted.groupBy(*names, "said", "toxic").count().toPandas()
     good = agreement(patterns[[*QUALITY]].to_numpy(), patterns["said"].to_numpy(), patterns["count"].to_numpy())
-    abusive = agreement(patterns[["insults"]].to_numpy(), patterns["toxic"].to_numpy(), patterns["count"].to_numpy())
+    # Abuse is rare.
+    abusive = agreement(patterns[[*ABUSE]].to_numpy(), patterns["toxic"].to_numpy(), patterns["count"].to_numpy(), prior=0.1)
     truth = {tuple(map(int, p)): (g, a) for p, g, a in zip(patterns[[*names, "said", "toxic"]].to_numpy(), good, abusive)}
 
-    labelled = patterns.loc[patterns["said"] != ABSTAIN, "count"].sum()
-    share = SAMPLE / max(labelled or patterns["count"].sum(), 1)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = sample.join(said, "doc_id", "inner" if labelled else "left").select("text", "said", "toxic").fillna(ABSTAIN)
-    held = list(pieces(sample.toArrow().combine_chunks().to_batches(), "text"))
-    rows, places, marks, n = [], [], [], 0
-    for batch in held:
-        features = _Features(batch.column("text"))
-        votes = features.cast
-        rows.append(features.rows + n)
-        places.append(features.places)
-        n += batch.num_rows
-        keys = zip(*(votes[c].tolist() for c in names), batch.column("said").to_pylist(), batch.column("toxic").to_pylist())
-        marks += [truth.get(k, (0.5, 0.0)) for k in keys]
-    marks = np.array(marks).reshape(-1, 2)
-    join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-    weights = [fit_scorer(join(rows), join(places), marks[:, i]) for i in (0, 1)]
+    votes = np.stack([*cast[:-1], *abuse_votes(rows, places, cast[-1], learned), people, toxic], axis=1)
+    marks = np.array([truth[k] for k in map(tuple, votes.tolist())]).reshape(-1, 2)
+    weights = [fit_scorer(rows, places, marks[:, i]) for i in (0, 1)]
     shared = docs.sparkSession.sparkContext.broadcast(np.stack(weights).astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -247,6 +247,36 @@ def test_quality_of_clean_and_broken_texts(spark, texts):
     assert all(got[i].kept for i in range(40, 48)) and not any(got[i].kept for i in range(500, 520)) and not got[600].kept
 
 
+def test_abuse_in_languages_without_listed_insults(spark):
+    """People labelled few documents; the words that only abusive ones hold tell for the others."""
+    # Two made-up languages and an invented insult in each.
+    rng = random.Random(6)
+    make = lambda parts, n: ["".join(rng.choices(parts, k=3)) for _ in range(n)]
+    rows, abusive = [], set()
+    for i in range(900):
+        text = make(["ka", "mo", "ti", "su"] if i % 2 else ["urr", "elf", "osch", "ann"], 40)
+        if i % 5 == 0:
+            text[5:5] = ["zokubat" if i % 2 else "grimpfel"] * 2
+            abusive.add(i)
+        rows.append((i, " ".join(text)))
+    labels = spark.createDataFrame([(i, 1, int(i in abusive)) for i in range(300)], "doc_id long, quality int, toxic int")
+    got = quality.rate(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert {r.doc_id for r in got if r.toxicity >= 0.5} == abusive
+
+
+def test_insult_list_abstains_without_a_find():
+    import pyarrow as pa
+    found = quality._Features(pa.array(["you idiot", "guten Tag", "quel crétin", None])).cast["insults"]
+    assert found.tolist() == [quality.GOOD, quality.ABSTAIN, quality.GOOD, quality.ABSTAIN]
+
+
+def test_people_are_one_voice_among_the_labellers():
+    # Three labellers that agree on nearly everything, and one wrong label by people.
+    votes = np.array([[1, 1, 1], [0, 0, 0], [1, 1, 1]])
+    found = quality.agreement(votes, np.array([-1, -1, 0]), np.array([900, 900, 1]))
+    assert found[0] > 0.9 and found[1] < 0.1 and found[2] > 0.5
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert substrings.drop_repeated_passages(none).count() == suffixes.drop_repeated_bytes(none).count() == 0
