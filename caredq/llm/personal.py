@@ -191,7 +191,7 @@ def _path(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 def _plausible(kind: int, text: str) -> bool:
     """Whether a span that the network marks has what its kind can't be without."""
     n = len(_digits(text))
-    return ("@" in text.strip("@"), len(re.findall("[0-9]+", text)) == 4 and n <= 12, 14 <= n <= 19 and _luhn(_digits(text)), 10 <= n <= 13)[kind]
+    return ("@" in text.strip("@"), len(re.findall("[0-9]+", text)) == 4 and n <= 12, 14 <= n <= 19 and _luhn(_digits(text)), 10 <= n <= 15)[kind]
 
 
 def _regions(text: str, base: list[Span]) -> Iterator[tuple[int, int]]:

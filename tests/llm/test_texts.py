@@ -231,6 +231,13 @@ def test_personal_data(spark):
     assert found == {1: [("email", "a.b@x.example.com"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 555-0100")], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("digits, fits", [(9, False), (10, True), (14, True), (15, True), (16, False)])
+def test_added_phones_have_as_many_digits_as_base_ones(digits, fits):
+    # Made-up numbers.
+    assert personal._plausible(3, "1" * digits) == fits
+    assert bool(personal.patterns("+" + "1" * digits)) == fits
+
+
 def test_labellers_are_weighed_by_their_agreement():
     rng = np.random.default_rng(4)
     truth = rng.random(4000) < 0.7
