@@ -1,7 +1,7 @@
 """Find personal data in documents: e-mail and IP addresses, card and phone numbers.
 
 Patterns give the base spans.  A character-level bidirectional LSTM with conditional-random-field
-transitions, written in numpy, learns from the base spans of a bounded sample of documents, with
+transitions, written in numpy, learns from the base spans of a bounded sample of the whole table, with
 some of their marks changed, and adds spans that the patterns miss.  All four kinds hold a digit or
 an @, so it reads the text around those: overlapping windows, whose scores are averaged before one
 path is decoded through all of them.  An added span never touches a base span.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the network learns from, at most.
+#: Documents that the network learns from, about.
 SAMPLE = 3000
 WINDOW = 64
 HIDDEN = 16
@@ -33,6 +33,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]+")
+#: What most documents with base spans match, and few others.
+_LIKELY = r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9](\.[0-9]+){3}|\+[0-9][ ().0-9-]{8}|[0-9]([ -]?[0-9]){13}"
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 Span = tuple[int, int, int]
@@ -244,12 +246,27 @@ def added(texts: list[str], base: list[list[Span]], net: dict) -> list[list[Span
     return out
 
 
-def find_personal(docs: DataFrame, text: str = "text", into: str = "personal", sample: int = SAMPLE) -> DataFrame:
+def examples(docs: DataFrame, doc_id: str, text: str, sample: int) -> list[str]:
+    """About ``sample`` different texts with a digit or an @, drawn from the whole table by a hash; three in four look
+    as if they had base spans, if there are enough."""
+    hinted = docs.select(F.xxhash64(doc_id, text).alias("hash"), F.col(text).alias("text"))
+    hinted = hinted.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{3}|[0-9]\.[0-9]") & (F.length("text") < 20_000))
+    hinted = hinted.withColumn("likely", F.col("text").rlike(_LIKELY))
+    held = {r.likely: r["count"] for r in hinted.groupBy("likely").count().collect()}
+    likely, others = held.get(True, 0), held.get(False, 0)
+    first = min(likely, max(sample * 3 // 4, sample - others))
+    chance = F.when(F.col("likely"), first / max(likely, 1)).otherwise((sample - first) / max(others, 1))
+    drawn = hinted.where(F.pmod("hash", F.lit(1 << 30)) < chance * (1 << 30))
+    # In order, so that the network is the same each time.
+    return sorted(r.text for r in drawn.select("text").distinct().collect())
+
+
+def find_personal(docs: DataFrame, text: str = "text", into: str = "personal", sample: int = SAMPLE,
+                  doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with the column ``into`` (replaced if it exists): spans in order, each with ``kind``, ``start``,
     ``end`` and whether it is a ``base`` one."""
     docs = docs.drop(into)
-    hinted = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{3}"))
-    net = train([r.text for r in hinted.where(F.length("text") < 20_000).limit(sample).collect()])
+    net = train(examples(docs, doc_id, text, sample))
     shared = docs.sparkSession.sparkContext.broadcast(net)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
     schema = T.StructType([*docs.schema.fields, T.StructField(into, T.ArrayType(T.StructType([

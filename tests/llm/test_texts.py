@@ -231,6 +231,14 @@ def test_personal_data(spark):
     assert found == {1: [("email", "a.b@x.example.com"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 555-0100")], 2: [], 3: []}
 
 
+def test_examples_come_from_the_whole_table(spark):
+    # Made-up addresses, all in the last tenth of the table.
+    rows = [(i, f"item {1000 + i}" + (f" a{i}@x.example.com" if i >= 1800 else "")) for i in range(2000)]
+    drawn = personal.examples(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "doc_id", "text", 200)
+    assert 140 <= len(drawn) <= 260 and 110 <= sum("@" in x for x in drawn) <= 190
+    assert min(int(x.split()[1]) for x in drawn) < 1400
+
+
 @pytest.mark.parametrize("digits, fits", [(9, False), (10, True), (14, True), (15, True), (16, False)])
 def test_added_phones_have_as_many_digits_as_base_ones(digits, fits):
     # Made-up numbers.
