@@ -29,9 +29,15 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest id."""
-    classes = similarity.link_similar(docs)
-    return without(docs, stored(classes.where("doc_id <> component_id").select("doc_id").distinct(), "copies"), "doc_id")
+    """Of each class of near copies, one row: the one with the smallest id.
+
+    Ids can be missing or repeated, so rows are told apart by numbers of their own."""
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    classes = similarity.link_similar(docs, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    classes = stored(classes.join(docs.select("_row", "doc_id"), "_row"), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = classes.groupBy("component_id").agg(first)
+    return without(docs, stored(classes.join(kept, "_row", "left_anti").select("_row"), "copies"), "_row").drop("_row")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

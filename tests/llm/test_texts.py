@@ -104,6 +104,15 @@ def test_similar_documents(docs, texts):
     same(similarity.link_similar(docs).collect(), similar_classes(texts))
 
 
+def test_one_row_stays_of_near_copies_with_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c", "d"))
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (3, four), (3, two), (None, None), (None, None)]
+    got = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert got.columns == ["doc_id", "text"]
+    same(got.collect(), [(1, one), (2, two), (None, three), (3, four), (None, None), (None, None)])
+
+
 @pytest.mark.parametrize("entry_cost", [0, 1 << 40])
 def test_edited_copies_that_link_only_in_part(spark, monkeypatch, entry_cost):
     """Copies with edits at different places: many share lists, and only some pairs are near enough."""
