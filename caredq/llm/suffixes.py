@@ -1,10 +1,8 @@
-"""Remove bytes that an earlier document already has, by a depth-limited radix sort of all suffixes.
+"""Remove bytes that an earlier document already has, by fingerprints of all suffixes' first 50 bytes.
 
-Suffixes are told apart only through their first 50 bytes, by the most significant digit
-first: suffixes with equal digits stay together, and a group ends as soon as it lies in
-one document.  Groups left after the last digit are exactly the repeated windows.
-
-The digits go from coarse to fine, each dealt with by one census over all documents:
+Suffixes are never sorted by their text.  Two coarse fingerprints narrow them down to those that
+may be repeated, and a 64-bit fingerprint of all 50 bytes decides.  The fingerprints, called
+digits here, go from coarse to fine, each dealt with by one census over all documents:
 
 1. the stretch of text around the suffix, cut where its content says so: where a smaller id
    has the whole stretch, all its suffixes are settled;
