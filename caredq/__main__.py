@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from caredq.plans import audit, claims, quality, runlog, warehouse
+from caredq.plans import audit, care, claims, delivery, quality, revenue, runlog, warehouse
 from caredq.session import build_session
 
-MODULES = (claims, quality, runlog, audit, warehouse)
-SKIP = {"warehouse_catalog", "register_views", "claims_upsert", "start_claims_table"}
+MODULES = (claims, quality, runlog, audit, warehouse, care, revenue, delivery)
+SKIP = {"warehouse_catalog", "register_views", "claims_upsert", "start_claims_table",
+        "split_warehouse"}
 
 
 def jobs() -> dict:

@@ -8,11 +8,10 @@ result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caredq.session import path_exists
 from caredq.sources import tables
 
 
@@ -51,45 +50,39 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(b)
 
 
-BATCH_MARKER = "_batch"
-
-
-def _applied_batches(spark: SparkSession, version: str) -> list[str]:
-    """The ids of all batches that made this version, oldest first."""
-    fs, marker = tables._fs(spark, version + "/" + BATCH_MARKER)
-    if not fs.exists(marker):
-        return []
-    stream = fs.open(marker)
-    try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
-    finally:
-        stream.close()
+# Beside a table's versions: which version each batch was written as.
+BATCHES = "applied-batches"
 
 
-def _mark_batches(spark: SparkSession, version: str, batch_ids: Sequence[str]) -> None:
-    fs, marker = tables._fs(spark, version + "/" + BATCH_MARKER)
-    out = fs.create(marker, True)
-    try:
-        out.write(bytearray("\n".join(batch_ids).encode("utf-8")))
-    finally:
-        out.close()
+def _batches(spark: SparkSession, root: str) -> DataFrame:
+    """``(batch_id, version)`` of every merge begun on the table at ``root``."""
+    path = f"{root.rstrip('/')}/{BATCHES}"
+    schema = "batch_id string, version int"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def merge_into_snapshot_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
                               batch_id: str | None = None) -> str:
-    """Merge ``batch`` into the versioned table at ``root``; returns the new version's path.
+    """Merge ``batch`` into the versioned table at ``root``; returns the path of the current version.
 
     The merged table is written as the next version beside the current one, so a
-    merge stopped half way leaves the current version in place.  With ``batch_id``
-    (one line of text), a batch that was ever applied is skipped, also after later
-    ones: each version records the ids of all batches before it.
+    merge stopped half way leaves the current version in place.  With ``batch_id``, a
+    batch that was ever applied is skipped, also after later ones: before the merge its
+    id is appended to a list of batches with the number of the version it is about to
+    become, and it counts as applied once that version is complete.  There is thus no
+    moment at which a merge has happened without being known.  One merge runs at a time.
     """
     _, current = tables.latest_version(spark, root)
-    applied = _applied_batches(spark, current)
-    if batch_id in applied:
-        return current
-    target = tables.write_parquet_version(upsert(spark.read.parquet(current), batch, key), root)
-    applied += [batch_id] if batch_id is not None else []
-    if applied:
-        _mark_batches(spark, target, applied)
+    begun = _batches(spark, root)
+    if batch_id is not None:
+        for row in begun.where(F.col("batch_id") == batch_id).collect():
+            if path_exists(spark, tables.version_path(root, row.version) + "/_SUCCESS"):
+                return current
+    # A number once given to a batch is never given to another.
+    last = max(begun.agg(F.max("version")).first()[0] or 0, tables.list_versions(spark, root)[0][0])
+    target = tables.version_path(root, last + 1)
+    if batch_id is not None:
+        spark.createDataFrame([(batch_id, last + 1)], begun.schema).coalesce(1).write.mode("append").parquet(
+            f"{root.rstrip('/')}/{BATCHES}")
+    upsert(spark.read.parquet(current), batch, key).write.mode("errorifexists").parquet(target)
     return target

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caredq.operators import sql_audit as au
+from caredq.operators.assistant import quality_report
 from caredq.session import work_dir
 from caredq.sources.tables import write_parquet_version
 from caredq.sources.warehouse import HOSPITAL_COLUMNS, HOSPITAL_TABLES, catalog_columns, read_table, read_tables
@@ -74,6 +75,12 @@ def sql_answer_audit(spark: SparkSession, folder: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def assistant_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer quality, errors, latency and cost per model and prompt version."""
+    return quality_report(read_table(spark, folder, "agent_runs"), read_table(spark, folder, "sql_answers"),
+                          warehouse_catalog(spark, folder))
+
+
 # ---- reference SQL ------------------------------------------------------------------
 
 _WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -239,3 +246,18 @@ SELECT answer_id, obj IS NOT NULL AS parsed,
             ELSE [] END AS tables_to_profile
 FROM o
 """
+
+ASSISTANT_QUALITY_REPORT_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id, coalesce(provider, 'unknown') AS provider, coalesce(model, 'unknown') AS model,
+                     coalesce(prompt_version, 'v1') AS prompt_version, coalesce(total_latency_s, 0.0) AS latency, cost_usd_est,
+                     coalesce(list_bool_or(list_transform(events, lambda e: coalesce(e.status = 'error', false))), false) AS has_error
+              FROM agent_runs),
+a AS (SELECT s.run_id, count(*) AS n, count(*) FILTER (WHERE valid) AS good, sum(confidence) AS confidence
+      FROM ({SQL_ANSWER_AUDIT_SQL}) JOIN sql_answers s USING (answer_id) GROUP BY s.run_id)
+SELECT provider, model, prompt_version, count(*) AS runs, count(*) FILTER (WHERE has_error) AS error_runs,
+       avg(latency) AS avg_latency_s, coalesce(sum(cost_usd_est), 0.0) AS cost_usd,
+       coalesce(sum(n), 0)::BIGINT AS answers, coalesce(sum(good), 0)::BIGINT AS valid_answers,
+       sum(confidence) / sum(n) AS avg_confidence,
+       CASE WHEN sum(good) > 0 THEN coalesce(sum(cost_usd_est), 0.0) / sum(good) END AS cost_per_valid_answer
+FROM runs LEFT JOIN a USING (run_id) GROUP BY ALL
+"""

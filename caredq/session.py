@@ -79,4 +79,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_dir", "work_dir", "path_exists"]
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files and folders in ``path``, without hidden ones, by name, on any Hadoop file system."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = sorted((s.getPath().getName(), s.getPath().toString()) for s in found)
+    return [p for name, p in names if not name.startswith(("_", "."))]
+
+
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_dir", "work_dir", "path_exists", "list_folder"]

@@ -71,8 +71,8 @@ def ingest(df: DataFrame, load_time: _dt.datetime = LOAD_TIME_DEFAULT,
     return typed.withColumn(LOAD_TIME_COLUMN, load_time_literal(load_time))
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A CSV file or folder with a header, every column as text with its spaces kept.
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """CSV files or folders with one header, every column as text with its spaces kept.
 
     Quoted values may hold line breaks, which takes one task per file.  If they hold
     none, turn ``multi_line`` off: large files are then split among tasks.

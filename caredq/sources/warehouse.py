@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caredq.session import path_exists
+
 HOSPITAL_TABLES = (
     "patients", "providers", "encounters", "claims_and_billing", "denials",
     "diagnoses", "procedures", "medications", "lab_tests",
@@ -62,6 +64,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the warehouse's columns mean, ``(field, description)``; empty where the folder has no such table."""
+    if path_exists(spark, table_path(folder, "field_dictionary")):
+        return read_table(spark, folder, "field_dictionary")
+    return spark.createDataFrame([], "field string, description string")
+
+
 def read_tables(spark: SparkSession, folder: str, names=HOSPITAL_TABLES) -> dict[str, DataFrame]:
     """Several tables by name, in the order given."""
     return {name: read_table(spark, folder, name) for name in names}

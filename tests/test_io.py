@@ -111,6 +111,26 @@ def test_retry_of_an_earlier_batch_changes_nothing(spark, scratch):
     assert [tuple(r) for r in dedup.read_snapshot_table(spark, root).collect()] == [("B1", "Paid")]
 
 
+def test_merge_stopped_around_its_record_is_applied_once(spark, scratch, monkeypatch):
+    root, schema = f"{scratch}/claims", "billing_id string, claim_status string"
+    dedup.write_snapshot_table(spark.createDataFrame([("B1", "Pending")], schema), root)
+    first, second, third = (spark.createDataFrame([("B1", x)], schema) for x in ("Denied", "Paid", "Pending"))
+    dedup.merge_into_snapshot_table(spark, root, first, "billing_id", "a")
+
+    # Stopped after the batch was announced, before any data was written.
+    monkeypatch.setattr(dedup, "upsert", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        dedup.merge_into_snapshot_table(spark, root, second, "billing_id", "b")
+    monkeypatch.undo()
+    assert [tuple(r) for r in dedup.read_snapshot_table(spark, root).collect()] == [("B1", "Denied")]
+
+    dedup.merge_into_snapshot_table(spark, root, third, "billing_id", "c")
+    dedup.merge_into_snapshot_table(spark, root, second, "billing_id", "b")
+    for batch, name in ((first, "a"), (third, "c"), (second, "b")):
+        dedup.merge_into_snapshot_table(spark, root, batch, "billing_id", name)
+    assert [tuple(r) for r in dedup.read_snapshot_table(spark, root).collect()] == [("B1", "Paid")]
+
+
 def test_merge_counts_repeated_batch_rows_once(spark):
     stored = spark.createDataFrame([("B1", "Pending"), ("B2", "Paid")], "billing_id string, claim_status string")
     batch = spark.createDataFrame([("B1", "Paid"), ("B1", "Paid"), ("B3", "Denied"), ("B3", "Denied")],

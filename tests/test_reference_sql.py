@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from caredq.plans import audit, claims, quality, runlog, warehouse
+from caredq.plans import audit, care, claims, delivery, quality, revenue, runlog, warehouse
 from conftest import duck_for
 from frames import assert_same
 
-MODULES = (claims, quality, runlog, audit, warehouse)
+MODULES = (claims, quality, runlog, audit, warehouse, care, revenue, delivery)
 
 
 def _pairs():
@@ -31,7 +31,9 @@ ODD_CASES = ("denial_trend", "billing_histogram", "los_histogram", "cost_per_enc
              "log_provider_stats", "answer_confidence", "conversation_context", "prompt_fingerprint_counts",
              "claims_ingest", "run_log_rollup", "check_summary", "sql_table_refs", "sql_column_refs",
              "request_routing", "sql_answer_audit", "claim_contract_violations", "claim_contract_summary",
-             "profile_nulls", "profile_numeric", "reply_json_extract")
+             "profile_nulls", "profile_numeric", "reply_json_extract", "stay_readmission_audit",
+             "patient_identity_map", "warehouse_quality_gate", "claims_wide", "assistant_quality_report",
+             "denial_recovery", "unbilled_care")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
