@@ -15,8 +15,8 @@ from caredq.operators import gate, wide
 from caredq.operators.checks import CHECK_TABLES
 from caredq.plans import quality
 from caredq.session import work_dir
-from caredq.sources.tables import latest_version, write_parquet_version, write_version
-from caredq.sources.warehouse import EDGES, HOSPITAL_COLUMNS, HOSPITAL_TABLES, read_tables, table_path
+from caredq.sources.tables import write_parquet_version, write_version
+from caredq.sources.warehouse import EDGES, HOSPITAL_COLUMNS, HOSPITAL_TABLES, read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,9 @@ def split_warehouse(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
         counts = Observation()
         rows = gate.judged(tables, name, unmatched).withColumn("trusted", gate.is_sound())
         rows = rows.observe(counts, F.count(F.lit(1)).alias("records"), F.count_if("trusted").alias("trusted"))
-        write_version(rows, table_path(out_dir, name), lambda w, p: w.partitionBy("trusted").parquet(p))
+        # Without rows there would be no folder to tell a table's columns from.
+        parts = [] if tables[name].isEmpty() else ["trusted"]
+        write_version(rows, table_path(out_dir, name), lambda w, p: w.partitionBy(*parts).parquet(p))
         records, trusted = counts.get["records"], counts.get["trusted"]
         log.info("%s: %d records, %d of them trusted", name, records, trusted)
         return name, records, trusted, records - trusted
@@ -49,20 +51,14 @@ def split_warehouse(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     return spark.read.parquet(write_parquet_version(report, table_path(out_dir, "gate_report")))
 
 
-def _part(spark: SparkSession, folder: str, name: str, columns: list, trusted: bool) -> DataFrame:
-    _, path = latest_version(spark, table_path(folder, name))
-    schema = spark.read.parquet(path).schema
-    return spark.read.schema(schema).parquet(path).where(F.col("trusted") == trusted).drop("trusted", *columns)
-
-
 def read_trusted(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The trusted records of a table that ``split_warehouse`` wrote, with the columns of the table."""
-    return _part(spark, out_dir, name, ["reasons"], True)
+    return read_table(spark, out_dir, name).where(F.col("trusted").cast("boolean")).drop("trusted", "reasons")
 
 
 def read_quarantined(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The quarantined records of a table that ``split_warehouse`` wrote, whole, with their ``reasons``."""
-    return _part(spark, out_dir, name, [], False)
+    return read_table(spark, out_dir, name).where(~F.col("trusted").cast("boolean")).drop("trusted")
 
 
 def warehouse_quality_gate(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
