@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import decontaminate, language, lines, neighbours, packing, personal, quality, similarity, substrings, suffixes
+from caredq.llm import (decontaminate, infill, language, lines, neighbours, packing, personal, quality, similarity, substrings,
+                        suffixes)
 from caredq.sources.warehouse import read_table
 
 
@@ -89,3 +90,12 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("personal", lambda x: x["base"])
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(personal.listed(base), 256).alias("base_sha256"),
                         personal.listed("personal").alias("spans"))
+
+
+def infill_training(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is reordered for learning to fill in its middle, with digests of the result and of the way back."""
+    found = infill.reorder(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    form = F.col("infill")
+    return found.select("doc_id", form.n.alias("n"), form.form.alias("form"), form.prefix.alias("prefix_chars"),
+                        form.middle.alias("middle_chars"), F.sha2(form.output, 256).alias("output_sha256"),
+                        F.sha2(infill.restored(), 256).alias("restored_sha256"))
