@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import (decontaminate, infill, language, lines, neighbours, packing, personal, quality, similarity, substrings,
-                        suffixes)
+from caredq.llm import (decontaminate, divergence, infill, language, lines, neighbours, packing, personal, quality, similarity,
+                        substrings, suffixes)
 from caredq.sources.warehouse import read_table
 
 
@@ -99,3 +99,8 @@ def infill_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", form.n.alias("n"), form.form.alias("form"), form.prefix.alias("prefix_chars"),
                         form.middle.alias("middle_chars"), F.sha2(form.output, 256).alias("output_sha256"),
                         F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which terms each of them favours."""
+    return divergence.compare_sources(read_table(spark, sf_dir, "documents").select("text", "lang", "source"))
