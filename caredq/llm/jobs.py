@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.llm import (decontaminate, divergence, infill, language, lines, neighbours, packing, personal, quality, similarity,
-                        substrings, suffixes)
+from caredq.llm import (decontaminate, divergence, impacts, infill, language, lines, neighbours, packing, personal, quality,
+                        similarity, substrings, suffixes)
 from caredq.sources.warehouse import read_table
 
 
@@ -104,3 +104,8 @@ def infill_training(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the sources of each language lie apart, and which terms each of them favours."""
     return divergence.compare_sources(read_table(spark, sf_dir, "documents").select("text", "lang", "source"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth one, searched among all."""
+    return impacts.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
