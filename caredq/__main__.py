@@ -16,7 +16,7 @@ from caredq.plans import audit, care, claims, delivery, quality, revenue, runlog
 from caredq.session import build_session
 
 MODULES = (claims, quality, runlog, audit, warehouse, care, revenue, delivery)
-SKIP = {"warehouse_catalog", "register_views", "claims_upsert", "start_claims_table",
+SKIP = {"warehouse_catalog", "query_session", "claims_upsert", "start_claims_table",
         "split_warehouse"}
 
 

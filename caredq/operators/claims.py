@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caredq.functions.dates import timestamp_column
+from caredq.session import checkpoint_dir
 
 DENIED = "Denied"
 KPI_LABEL = "Sample CA Q1-2025"
@@ -112,9 +113,11 @@ def billed_sample(claims: DataFrame, n: int = 3000, seed: int = 42,
     table is, and the choice is exact (every one of the ``n`` smallest keys lies below it).
     """
     cols = [F.col(f"`{c}`") for c in claims.columns]
+    checkpoint_dir(claims.sparkSession)
+    # Kept, as both the thresholds and the sample are taken from it.
     counted = (claims.where(F.col(value_col).isNotNull())
                .select(F.col(value_col).cast("double").alias(value_col), F.xxhash64(*cols).alias("_row"))
-               .groupBy(value_col, "_row").agg(F.count(F.lit(1)).alias("_copies")))
+               .groupBy(value_col, "_row").agg(F.count(F.lit(1)).alias("_copies")).checkpoint())
     # Copies are numbered in blocks; those of a row with many copies are dealt out to all tasks.
     last = F.floor((F.col("_copies") - 1) / COPY_BLOCK)
     many = (counted.where(F.col("_copies") > COPY_BLOCK)

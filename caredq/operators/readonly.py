@@ -4,7 +4,7 @@ The statement must pass the statement policy and the join policy (the same colum
 rules the audits use, evaluated on the one statement).  It then runs as a subquery,
 so a statement that would execute a command fails to parse instead of running.
 Analyzer errors come back as typed errors with hints.  This guards against
-mistakes; it is not a security boundary, since a query can still read files by path.
+mistakes; in a session where ``spark.sql.runSQLOnFiles`` is on, a query can still read files by path.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from caredq.operators.sql_audit import join_policy, statement_policy
+from caredq.session import checkpoint_dir
 
 SQL_EMPTY = "SQL_EMPTY"
 SQL_BLOCKED = "SQL_BLOCKED"
@@ -26,7 +27,7 @@ SQL_EXECUTION_ERROR = "SQL_EXECUTION_ERROR"
 
 @dataclass
 class SqlOutcome:
-    """What running one statement gave: a lazy result and its size, or a typed error."""
+    """What running one statement gave: its stored result and its size, or a typed error."""
 
     ok: bool
     code: str | None = None
@@ -52,6 +53,10 @@ def check_statement(spark: SparkSession, sql: str) -> tuple[str, str]:
     return check_statements(spark, [sql])[0]
 
 
+def _first_line(err: Exception) -> str:
+    return str(err).strip().splitlines()[0]
+
+
 def _hints(spark: SparkSession, err: AnalysisException) -> list[str]:
     cls = err.getCondition() if hasattr(err, "getCondition") else None
     hints = []
@@ -77,11 +82,11 @@ def _preview_names(columns: list[str]) -> list[str]:
 
 
 def run_readonly_sql(spark: SparkSession, sql: str, max_rows: int = 500,
-                     count_rows: bool = True, checked: tuple[str, str] | None = None) -> SqlOutcome:
+                     checked: tuple[str, str] | None = None) -> SqlOutcome:
     """Check and run one SELECT or WITH statement.
 
-    On success the outcome holds the lazy result, its full row count (a distributed
-    count; skipped when ``count_rows`` is false) and up to ``max_rows`` preview rows.
+    The statement runs once: its result is kept in the checkpoint folder, and the outcome's
+    frame, full row count and up to ``max_rows`` preview rows are read from there.
     ``checked`` passes policies already evaluated with ``check_statements``.
     """
     policy, joins = checked or check_statement(spark, sql or "")
@@ -92,19 +97,21 @@ def run_readonly_sql(spark: SparkSession, sql: str, max_rows: int = 500,
         return SqlOutcome(False, INVALID_JOIN,
                           "denials reach encounters only through claims: join on claim_id, then encounter_id")
     text = sql.strip()
+    checkpoint_dir(spark)
     try:
         frame = spark.sql(f"SELECT * FROM (\n{text}\n) AS user_query")
         frame.schema  # resolve names now, so errors surface here
     except ParseException as err:
-        return SqlOutcome(False, SQL_EXECUTION_ERROR, str(err).splitlines()[0])
+        return SqlOutcome(False, SQL_EXECUTION_ERROR, _first_line(err))
     except AnalysisException as err:
-        return SqlOutcome(False, SCHEMA_MISMATCH, str(err).splitlines()[0], hints=_hints(spark, err))
+        return SqlOutcome(False, SCHEMA_MISMATCH, _first_line(err), hints=_hints(spark, err))
     try:
-        count = frame.count() if count_rows else None
+        frame = frame.checkpoint()
+        count = frame.count()
         named = frame.toDF(*_preview_names(frame.columns))
         preview = [r.asDict(recursive=True) for r in named.limit(max_rows).collect()]
     except Exception as err:  # runtime failures such as ANSI arithmetic errors
-        return SqlOutcome(False, SQL_EXECUTION_ERROR, str(err).splitlines()[0])
+        return SqlOutcome(False, SQL_EXECUTION_ERROR, _first_line(err))
     return SqlOutcome(True, None, None, frame, count, preview)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caredq.operators import identity, stays
+from caredq.operators import identity, release, stays
 from caredq.plans.quality import _d
 from caredq.session import work_dir
 from caredq.sources.tables import write_parquet_version
@@ -55,3 +55,8 @@ SELECT patient_id, CASE WHEN known THEN min(patient_id) OVER w ELSE patient_id E
        CASE WHEN known THEN count(*) OVER w ELSE 1 END AS registrations
 FROM k WINDOW w AS (PARTITION BY f, l, b)
 """
+
+
+def research_release(spark: SparkSession, folder: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Visits for researchers, in which no patient can be recognised."""
+    return release.research_release(read_table(spark, folder, "encounters"), read_table(spark, folder, "patients"), k, secret)

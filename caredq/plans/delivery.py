@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caredq.operators import gate, wide
+from caredq.operators import gate, keys, sources, wide
 from caredq.operators.checks import CHECK_TABLES
 from caredq.plans import quality
 from caredq.session import work_dir
@@ -79,6 +79,17 @@ def claims_wide(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return spark.read.parquet(write_parquet_version(wide.claims_wide(tables), out_dir or work_dir(spark, "claims-wide")))
 
 
+def defect_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each provider's records fail each check, compared with the whole hospital."""
+    return sources.defect_sources(read_tables(spark, folder, (
+        "encounters", "patients", "claims_and_billing", "diagnoses", "procedures")))
+
+
+def join_key_discovery(spark: SparkSession, folder: str, min_share: float = 0.9) -> DataFrame:
+    """Columns whose values nearly all occur in a unique column of another table."""
+    return keys.join_keys(read_tables(spark, folder), min_share)
+
+
 # ---- reference SQL ------------------------------------------------------------------
 
 def _quarantined_sql(table: str) -> str:
@@ -112,3 +123,24 @@ LEFT JOIN providers ON providers.provider_id = encounters.provider_id LEFT JOIN
 
 
 CLAIMS_WIDE_SQL = _claims_wide_sql()
+
+
+def _defect_sources_sql() -> str:
+    ids = {t: f"{gate.RECORD_IDS.get(t, HOSPITAL_COLUMNS[t][0])}" for t in HOSPITAL_TABLES}
+    parts = []
+    for table, checks in sources.TRACED.items():
+        for check in checks:
+            provider = "r.provider_id" if table == "encounters" else "e.provider_id"
+            parts.append(f"""SELECT '{check}' AS check_name, {provider} AS provider_id, count(*) AS records,
+       count(*) FILTER (WHERE r.{ids[table]} IN (SELECT {ids[table]} FROM ({getattr(quality, check.upper() + '_SQL')}))) AS flagged_records
+FROM (SELECT DISTINCT * FROM {table}) r LEFT JOIN (SELECT DISTINCT encounter_id, provider_id FROM encounters) e
+  ON e.encounter_id = r.encounter_id GROUP BY ALL""")
+    return f"""
+WITH c AS ({" UNION ALL ".join(parts)}),
+w AS (SELECT check_name, sum(flagged_records)::DOUBLE / sum(records) AS whole FROM c GROUP BY check_name)
+SELECT check_name, provider_id, records, flagged_records, flagged_records::DOUBLE / records AS flagged_share,
+       CASE WHEN whole > 0 THEN flagged_records::DOUBLE / records / whole END AS lift FROM c JOIN w USING (check_name)
+"""
+
+
+DEFECT_SOURCES_SQL = _defect_sources_sql()

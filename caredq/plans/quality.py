@@ -14,7 +14,7 @@ from caredq.operators import contracts as con
 from caredq.operators import profile as prof
 from caredq.operators import relations as rel
 from caredq.operators import scoring as sc
-from caredq.sources.warehouse import (CORE_TABLES, EDGES, HOSPITAL_COLUMNS, HOSPITAL_TABLES, read_dictionary, read_table,
+from caredq.sources.warehouse import (CORE_TABLES, EDGES, HOSPITAL_COLUMNS, HOSPITAL_TABLES, read_if_there, read_table,
                                       read_tables)
 
 DATE_TEXT_SQL = ("try_strptime(trim({c}), ['%d-%m-%Y %H:%M:%S', '%d-%m-%Y %H:%M', '%d-%m-%Y', "
@@ -186,7 +186,8 @@ def profile_numeric(spark: SparkSession, warehouse: str) -> DataFrame:
 def profile_annotated(spark: SparkSession, warehouse: str) -> DataFrame:
     """Profile of every table with each column's type, nullability and description."""
     from caredq.operators.dictionary import annotated_profile
-    return annotated_profile(read_tables(spark, warehouse), read_dictionary(spark, warehouse))
+    return annotated_profile(read_tables(spark, warehouse), read_if_there(
+        spark, warehouse, "field_dictionary", "field string, description string"))
 
 
 # ---- scores ------------------------------------------------------------------------

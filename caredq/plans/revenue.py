@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caredq.operators import revenue
+from caredq.operators import revenue, risk
 from caredq.plans.quality import _d
-from caredq.sources.warehouse import read_table
+from caredq.sources.warehouse import read_table, read_tables
 
 
 def unbilled_care(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,9 @@ SELECT insurance_provider, denial_reason_code, count(*) AS denials,
        avg({_d('appeal_resolution_date')} - {_d('denial_date')}) AS avg_days_to_decision
 FROM d LEFT JOIN c USING (claim_id) GROUP BY ALL
 """
+
+
+def denial_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the insurer is to refuse each pending claim."""
+    return risk.denial_risk(read_tables(spark, folder, (
+        "claims_and_billing", "encounters", "patients", "providers", "diagnoses", "procedures")))

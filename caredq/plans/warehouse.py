@@ -21,7 +21,7 @@ from caredq.session import work_dir
 from caredq.sources import exports
 from caredq.sources.ingest import ingest, land_table, rebuild_warehouse
 from caredq.sources.tables import write_version
-from caredq.sources.warehouse import CORE_TABLES, HOSPITAL_TABLES, read_table, read_tables, table_path
+from caredq.sources.warehouse import CORE_TABLES, HOSPITAL_TABLES, read_if_there, read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -96,50 +96,34 @@ def dq_report_json(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.schema("record string, report string").json(path).select("report", "record")
 
 
-# Statements the read-only SQL job runs against the warehouse views: typical
-# analyst questions plus requests the guard must refuse.
-SAMPLE_STATEMENTS = (
-    "SELECT claim_status, count(*) AS n, sum(billed_amount) AS billed FROM claims_and_billing GROUP BY claim_status",
-    "WITH d AS (SELECT claim_id, count(*) AS n FROM denials GROUP BY claim_id) "
-    "SELECT c.insurance_provider, sum(d.n) AS denials FROM claims_and_billing c JOIN d ON c.claim_id = d.claim_id "
-    "GROUP BY c.insurance_provider",
-    "SELECT e.department, count(*) AS labs FROM encounters e JOIN lab_tests l ON e.encounter_id = l.encounter_id "
-    "GROUP BY e.department",
-    "SELECT * FROM claims_and_billing c JOIN denials d ON c.claim_id = d.claim_id JOIN encounters e "
-    "ON e.encounter_id = c.encounter_id",
-    "SELECT d.denial_id FROM denials d JOIN encounters e ON d.claim_id = e.encounter_id",
-    "DELETE FROM patients",
-    "SELECT 1; SELECT 2",
-    "SELECT birth_date FROM patients",
-    "SELECT * FROM patient_info",
-    "",
-)
-
-
-def register_views(spark: SparkSession, folder: str) -> None:
-    """The nine hospital tables as temporary views of the session."""
+def query_session(spark: SparkSession, folder: str) -> SparkSession:
+    """A session of its own whose views are the nine hospital tables, and which can't read files by their path."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name in HOSPITAL_TABLES:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
+        read_table(session, folder, name).createOrReplaceTempView(name)
+    return session
 
 
-def readonly_sql(spark: SparkSession, folder: str, statements=SAMPLE_STATEMENTS,
-                 preview_rows: int = 5) -> DataFrame:
-    """Run each statement under the read-only guard: row count and preview, or a typed error.
+def readonly_sql(spark: SparkSession, folder: str, preview_rows: int = 5) -> DataFrame:
+    """Run each statement of ``sql_requests`` under the read-only guard: row count and preview, or a typed error.
 
-    The statements are independent, so their Spark jobs are submitted side by side;
-    outcomes keep the order of the statements.
+    One row per request.  People hand in a few statements at a time; each of them is a Spark job
+    over whole tables, submitted beside the others, and one handed in twice runs once.
     """
-    register_views(spark, folder)
-    checks = readonly.check_statements(spark, [s or "" for s in statements])
+    requests = read_if_there(spark, folder, "sql_requests", "request_id bigint, sql string").orderBy("request_id").collect()
+    statements = list(dict.fromkeys(r.sql or "" for r in requests))
+    session = query_session(spark, folder)
+    checks = readonly.check_statements(session, statements)
 
-    def run(item) -> tuple:
+    def run(item: tuple) -> readonly.SqlOutcome:
         statement, checked = item
-        outcome = readonly.run_readonly_sql(spark, statement, preview_rows, checked=checked)
-        return readonly.outcome_row(statement, outcome, preview_rows)
+        return readonly.run_readonly_sql(session, statement, preview_rows, checked=checked)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(run, zip(statements, checks)))
-    return spark.createDataFrame(rows, readonly.OUTCOME_SCHEMA)
+        outcomes = dict(zip(statements, pool.map(run, zip(statements, checks))))
+    rows = [(r.request_id, *readonly.outcome_row(r.sql, outcomes[r.sql or ""], preview_rows)) for r in requests]
+    return spark.createDataFrame(rows, f"request_id bigint, {readonly.OUTCOME_SCHEMA}")
 
 
 def claims_upsert(spark: SparkSession, stored_root: str, batch: DataFrame, batch_id: str | None = None) -> DataFrame:

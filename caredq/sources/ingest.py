@@ -71,17 +71,29 @@ def ingest(df: DataFrame, load_time: _dt.datetime = LOAD_TIME_DEFAULT,
     return typed.withColumn(LOAD_TIME_COLUMN, load_time_literal(load_time))
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def may_hold_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a value in the CSV files may go on in the next line.
+
+    Such a value is quoted, so its first line has an odd number of quotes.  The lines are
+    counted in parallel, however large a file is.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool | None = None) -> DataFrame:
     """CSV files or folders with one header, every column as text with its spaces kept.
 
-    Quoted values may hold line breaks, which takes one task per file.  If they hold
-    none, turn ``multi_line`` off: large files are then split among tasks.
+    Files whose values hold line breaks take one task each; all others are split among tasks.
+    Which of the two it is gets found out from the files, unless ``multi_line`` says so.
     """
+    if multi_line is None:
+        multi_line = may_hold_line_breaks(spark, path)
     keep = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return spark.read.options(**keep, multiLine=str(multi_line).lower()).csv(path)
 
 
-def read_extract(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """A raw extract: CSV (header, all columns as text) or Parquet, by file extension."""
     return read_csv_text(spark, path, multi_line) if path.lower().endswith(".csv") else spark.read.parquet(path)
 
@@ -107,7 +119,7 @@ REBUILD_SCHEMA = StructType([StructField("table_name", StringType(), False),
 def rebuild_warehouse(spark: SparkSession, manifest: Mapping[str, str], target_dir: str,
                       source_root: str | None = None,
                       load_time: _dt.datetime = LOAD_TIME_DEFAULT, parallel_tables: int = 9,
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool | None = None) -> DataFrame:
     """Ingest every manifest entry into ``<target_dir>/<table>.parquet`` as a new version.
 
     A missing source is skipped with a warning (status ``missing``, no count); a

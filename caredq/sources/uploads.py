@@ -68,7 +68,7 @@ def import_uploads(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """
     paths = list_folder(spark, folder)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        headers = list(pool.map(lambda path: tuple(read_csv_text(spark, path).columns), paths))
+        headers = list(pool.map(lambda path: tuple(read_csv_text(spark, path, multi_line=True).columns), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
     listed = []
     for path, header in zip(paths, headers):

@@ -64,11 +64,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """What the warehouse's columns mean, ``(field, description)``; empty where the folder has no such table."""
-    if path_exists(spark, table_path(folder, "field_dictionary")):
-        return read_table(spark, folder, "field_dictionary")
-    return spark.createDataFrame([], "field string, description string")
+def read_if_there(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A table that a warehouse may lack; without it, no rows of ``schema``."""
+    return read_table(spark, folder, name) if path_exists(spark, table_path(folder, name)) else spark.createDataFrame([], schema)
 
 
 def read_tables(spark: SparkSession, folder: str, names=HOSPITAL_TABLES) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import json
 import re
 
@@ -266,17 +267,25 @@ def test_answer_audit_agrees_with_parts(spark, sf001, scratch):
         assert r.valid == (r.policy == "OK" and r.join_policy == "OK" and r.bad_tables == 0 and r.bad_columns == 0)
 
 
-def test_readonly_sql_outcomes(spark, sf001):
-    out = {r.statement: r for r in pw.readonly_sql(spark, sf001).collect()}
-    by_code = {s: r.error_code for s, r in out.items()}
-    assert by_code["DELETE FROM patients"] == "SQL_BLOCKED"
-    assert by_code["SELECT 1; SELECT 2"] == "SQL_BLOCKED"
-    assert by_code[""] == "SQL_EMPTY"
-    assert by_code["SELECT * FROM patient_info"] == "SCHEMA_MISMATCH"
-    assert by_code["SELECT d.denial_id FROM denials d JOIN encounters e ON d.claim_id = e.encounter_id"] == "INVALID_JOIN"
-    first = out[pw.SAMPLE_STATEMENTS[0]]
+def test_readonly_sql_outcomes(spark, sf001, scratch):
+    """Statements made up for the test, put to the real tables."""
+    from caredq.sources.warehouse import HOSPITAL_TABLES
+    wanted = {
+        "SELECT claim_status, count(*) FROM claims_and_billing GROUP BY 1 ORDER BY 1": None, "DELETE FROM patients": "SQL_BLOCKED",
+        "SELECT 1; SELECT 2": "SQL_BLOCKED", "": "SQL_EMPTY", None: "SQL_EMPTY", "SELECT * FROM patient_info": "SCHEMA_MISMATCH",
+        "SELECT d.denial_id FROM denials d JOIN encounters e ON d.claim_id = e.encounter_id": "INVALID_JOIN",
+        f"SELECT * FROM parquet.`{sf001}/patients.parquet`": "SCHEMA_MISMATCH", "SELECT (": "SQL_EXECUTION_ERROR",
+        "SELECT 1 AS x, 2 AS x, NULL AS y": None, "SELECT 1 / (length(name) - length(name)) FROM providers": "SQL_EXECUTION_ERROR",
+    }
+    for name in HOSPITAL_TABLES:
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    spark.createDataFrame(list(enumerate(wanted)), "request_id long, sql string").write.parquet(f"{scratch}/sql_requests.parquet")
+    out = {r.statement: r for r in pw.readonly_sql(spark, scratch).collect()}
+    assert {s: r.error_code for s, r in out.items()} == wanted and all(r.message for r in out.values() if r.error_code)
+    first = out[next(iter(wanted))]
     expected = read_table(spark, sf001, "claims_and_billing").select("claim_status").distinct().count()
-    assert first.status == "ok" and first.row_count == expected and len(first.preview) == min(5, expected)
+    assert first.row_count == expected and len(first.preview) == min(5, expected) and "null" in first.preview[0]
+    assert out["SELECT 1 AS x, 2 AS x, NULL AS y"].preview == ['{"x": 1, "x_2": 2, "y": null}']
 
 
 @pytest.mark.parametrize("bucket_rows", [7, 11, 64])

@@ -33,7 +33,7 @@ ODD_CASES = ("denial_trend", "billing_histogram", "los_histogram", "cost_per_enc
              "request_routing", "sql_answer_audit", "claim_contract_violations", "claim_contract_summary",
              "profile_nulls", "profile_numeric", "reply_json_extract", "stay_readmission_audit",
              "patient_identity_map", "warehouse_quality_gate", "claims_wide", "assistant_quality_report",
-             "denial_recovery", "unbilled_care")
+             "denial_recovery", "unbilled_care", "defect_sources")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
