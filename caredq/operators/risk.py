@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -66,12 +66,21 @@ def claim_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     return wide.select("billing_id", "refused", *[F.coalesce(found.get(c, F.col(c)), F.lit("")).alias(c) for c in FEATURES])
 
 
-def denial_risk(tables: Mapping[str, DataFrame], held_out: str = "0", regularisation: float = 0.01) -> DataFrame:
+def _log_loss(predicted: DataFrame) -> float:
+    """The mean log loss of ``denial_probability`` against ``refused``."""
+    right = F.when(F.col("refused") == 1, F.col("denial_probability")).otherwise(1 - F.col("denial_probability"))
+    return predicted.agg(F.avg(-F.log(F.greatest(right, F.lit(1e-15))))).first()[0]
+
+
+def denial_risk(tables: Mapping[str, DataFrame], held_out: str = "0", tried_on: str = "1",
+                strengths: Sequence[float] = (0.03, 0.3, 3.0)) -> DataFrame:
     """``(billing_id, held_out, denial_probability)`` of every claim that is undecided or held out.
 
     A logistic regression learns from all decided claims but those whose id ends in ``held_out``.
-    Where it has nothing to tell apart, every claim gets the share of refused ones, or a half
-    without any.
+    How strongly it is held back from telling claims apart is tried out first, on the learned
+    claims whose id ends in ``tried_on``: where the features say little about refusals, the
+    result stays near the share of refused claims.  Where only one outcome is known, every
+    claim gets that share, or a half without any outcome.
     """
     claims = claim_features(tables)
     checkpoint_dir(claims.sparkSession)
@@ -79,9 +88,18 @@ def denial_risk(tables: Mapping[str, DataFrame], held_out: str = "0", regularisa
     apart = F.col("refused").isNotNull() & F.col("billing_id").endswith(held_out)
     rows = hashed.transform(claims).select("billing_id", "refused", "features", apart.alias("held_out")).checkpoint()
     learned = rows.where(F.col("refused").isNotNull() & ~F.col("held_out"))
-    share, kinds = learned.agg(F.avg("refused"), F.count_distinct("refused")).first()
+    trial = F.col("billing_id").endswith(tried_on)
+    share, kinds, first_kinds, tried = learned.agg(
+        F.avg("refused"), F.count_distinct("refused"), F.count_distinct(F.when(~trial, F.col("refused"))), F.count_if(trial)).first()
     wanted = rows.where(F.col("refused").isNull() | F.col("held_out"))
     if kinds < 2:
         return wanted.select("billing_id", "held_out", F.lit(0.5 if share is None else share).alias("denial_probability"))
-    model = LogisticRegression(labelCol="refused", regParam=regularisation, maxIter=50).fit(learned)
-    return model.transform(wanted).select("billing_id", "held_out", vector_to_array("probability")[1].alias("denial_probability"))
+
+    def predicted(known: DataFrame, strength: float, unknown: DataFrame) -> DataFrame:
+        model = LogisticRegression(labelCol="refused", regParam=strength, maxIter=50).fit(known)
+        return model.transform(unknown).withColumn("denial_probability", vector_to_array("probability")[1])
+
+    strength = max(strengths)
+    if first_kinds == 2 and tried:
+        strength = min(strengths, key=lambda x: _log_loss(predicted(learned.where(~trial), x, learned.where(trial))))
+    return predicted(learned, strength, wanted).select("billing_id", "held_out", "denial_probability")
