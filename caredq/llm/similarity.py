@@ -9,8 +9,11 @@ when their sets' Jaccard similarity is at least 0.8; classes follow the links.
    least one shingle among the first fifth (and one more), and two among the first fifth and two.
 3. Small sets are looked up by every pair of those shingles, large ones by every single one
    (inverted lists).  The size between them is where the estimated costs are least.
-4. In each list, sets are compared with the one that has the fewest shingles of its own, in a
-   group of near copies the one that the others were made from; then those still in different
+4. A list is the first that two sets share only if they differ in all rarer shingles.  Where
+   those are more than a ninth of a set, it can't link through this list with another such set,
+   so a list of nothing but these, as pages of one template make, compares none.
+5. In each other list, sets are compared with the one that has the fewest shingles of its own, in
+   a group of near copies the one that the others were made from; then those still in different
    classes with each other, each pair in the first list that it shares.  Every link is verified
    on the whole sets.
 
@@ -112,8 +115,17 @@ def _shared_prefix(percent: int) -> Column:
     return F.slice("shingles", F.col("own").cast("int") + 1, size)
 
 
+def _open(shared: Column, percent: int) -> Column:
+    """Whether a set that shares at most so many shingles may link with one of which the same holds.
+
+    Two sets link if they share ``percent`` of their sizes' sum less what they share; with less than
+    this of each, they share too little of the smaller one."""
+    return (100 + percent) * shared >= 2 * percent * F.col("n")
+
+
 def _lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``id``, ``own``, ``light``: the lists that linked sets meet in, keyed by two shingles (light) or one."""
+    """``key``, ``id``, ``own``, ``light``, ``open``: the lists that linked sets meet in, keyed by two shingles (light)
+    or one.  Of two sets that link, at least one is ``open`` in the first list that they share."""
     # Linked sets' sizes lie in the same or neighbouring classes.
     band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent)).cast("int")
     sets = sets.withColumn("band", band).withColumn("m", F.greatest(_prefix_size(percent) - F.col("own"), F.lit(0)).cast("int"))
@@ -121,10 +133,14 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
     total = lambda x: sum(ENTRY * r.subsets if r.band <= x else ENTRY * r.singles + r.scan for r in costs)
     border = min([-1, *(r.band for r in costs)], key=total)
     two = _shared_prefix(percent)
-    pairs = F.flatten(F.transform(two, lambda x, i: F.transform(F.slice(two, i + 2, F.size(two)), lambda y: F.xxhash64(x, y))))
-    light = sets.where(F.col("band") <= border + 1).select("id", "own", F.lit(True).alias("light"), F.explode(pairs).alias("key"))
-    one = F.slice("shingles", F.col("own").cast("int") + 1, F.col("m"))
-    heavy = sets.where((F.col("band") > border) & (F.col("m") > 0)).select("id", "own", F.lit(False).alias("light"), F.explode(one).alias("key"))
+    # Sets that meet by their first two common shingles share one before the second, and at most all from there on.
+    left = F.col("n") - F.col("own")
+    pairs = F.flatten(F.transform(two, lambda x, i: F.transform(F.slice(two, i + 2, F.size(two)), lambda y, j: F.struct(
+        F.xxhash64(x, y).alias("key"), _open(left - i - j, percent).alias("open")))))
+    light = sets.where(F.col("band") <= border + 1).select("id", "own", F.lit(True).alias("light"), F.inline(pairs))
+    one = F.transform(F.slice("shingles", F.col("own").cast("int") + 1, F.col("m")), lambda x, i: F.struct(
+        x.alias("key"), _open(left - i, percent).alias("open")))
+    heavy = sets.where((F.col("band") > border) & (F.col("m") > 0)).select("id", "own", F.lit(False).alias("light"), F.inline(one))
     return light.unionByName(heavy)
 
 
@@ -154,21 +170,25 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     sets = stored(merged, "distinct-sets")
     lists = stored(_lists(sets, percent), "lists")
 
-    centres = lists.groupBy("key").agg(F.min(F.struct("own", "id"))["id"].alias("x"), F.count("*").alias("held")).where("held > 1")
+    centres = lists.groupBy("key").agg(F.min(F.struct(~F.col("open"), "own", "id"))["id"].alias("x"), F.max("open").alias("any_open"),
+                                       F.count("*").alias("held")).where("held > 1 AND any_open")
     pairs = lists.join(centres, "key").where("id <> x").select(F.least("x", "id").alias("x"), F.greatest("x", "id").alias("y")).distinct()
     links = stored(_verified(pairs, sets, percent), "links")
 
     classes = components(links)
     lists = lists.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = lists.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
+    mixed = lists.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q"), F.max("open").alias("any_open")
+                                     ).where("p <> q AND any_open")
     rest = lists.drop("own").join(mixed.select("key"), "key").join(
         sets.select("id", "n", "sketch", _shared_prefix(percent).alias("prefix")), "id")
     rest = stored(rest, "mixed-lists")
     both = F.array_intersect("l.prefix", "r.prefix")
     first = F.col("l.key") == F.when(F.col("l.light"), F.xxhash64(both[0], F.get(both, F.lit(1)))).otherwise(both[0])
-    across = rest.alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
+    once = ~F.col("r.open") | (F.col("l.id") < F.col("r.id"))
+    across = rest.where("open").alias("l").join(rest.alias("r"), (F.col("l.key") == F.col("r.key")) & once
                                   & (F.col("l.component") != F.col("r.component")) & _near("l", "r", percent) & first)
-    more = _verified(across.select(F.col("l.id").alias("x"), F.col("r.id").alias("y")).distinct(), sets, percent)
+    met = across.select(F.least("l.id", "r.id").alias("x"), F.greatest("l.id", "r.id").alias("y")).distinct()
+    more = _verified(met, sets, percent)
     classes = components(links.unionByName(more))
 
     named = sets.select("a", "b", "id").join(classes, "id", "left").select("a", "b", F.coalesce("component", "id").alias("component"))

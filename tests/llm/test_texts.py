@@ -130,6 +130,35 @@ def test_edited_copies_that_link_only_in_part(spark, monkeypatch, entry_cost):
     same(similarity.link_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect(), expected)
 
 
+@pytest.mark.parametrize("entry_cost", [0, 1 << 40])
+@pytest.mark.parametrize("sharing", [1, 3])
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch, entry_cost, sharing):
+    """Four fifths of each page are template; the rest is its own, or shared by three pages that differ a little.
+
+    All words are made up."""
+    monkeypatch.setattr(similarity, "ENTRY", entry_cost)
+    compared, verify = [], similarity._verified
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return verify(pairs, sets, percent)
+
+    monkeypatch.setattr(similarity, "_verified", counted)
+    template = [f"t{i}" for i in range(600)]
+    texts = []
+    for i in range(100):
+        rest = [f"r{i // sharing}x{k}" for k in range(110)]
+        if sharing > 1:
+            rest[10] = f"only{i}"
+        texts.append((i, " ".join(template + rest)))
+    found = similarity.link_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    if sharing > 1:
+        same(found, similar_classes(texts))
+    else:
+        assert len({r.component_id for r in found}) == len(texts)
+    assert sum(compared) < 8 * len(texts)
+
+
 def test_repeated_lines(docs, texts):
     key = lambda x: lower(x.strip(" \t\n\x0b\x0c\r"))
     held = collections.defaultdict(set)
