@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caredq.llm.stored import stored
 from caredq.llm.texts import ALPHANUMERIC, LOWER, Prefix, U, Words, byte_values, covered, data_of, pieces
 
 WINDOW = 13
 #: Bytes of benchmark text that are looked up at a time; what is broadcast takes about 20 times that.
 SLICE_BYTES = 2 << 20
+#: Slices that one task looks up, each in a Python worker of its own; then the hits so far are stored.
+PASSES = 4
 
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -125,6 +128,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
                 yield pa.RecordBatch.from_arrays([*columns, found], [*plain.names, into])
 
         docs = docs.mapInArrow(scan, T.StructType([*plain.fields, T.StructField(into, FOUND)]))
+        if k % PASSES == PASSES - 1 and k < slices - 1:
+            docs = stored(docs, "benchmark-hits")
     return docs
 
 

@@ -199,6 +199,7 @@ def test_benchmark_passages(spark, docs, texts, slice_bytes):
         expected.append((i, len(w), len(hit), ",".join(sorted(found))))
     got = decontaminate.find_benchmark(docs, spark.createDataFrame(items, "item_id string, text string"), slice_bytes=slice_bytes)
     same([(r.doc_id, r.benchmark_hits.n_words, r.benchmark_hits.n_hit, ",".join(r.benchmark_hits["items"])) for r in got.collect()], expected)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") <= decontaminate.PASSES
     cut = {r.doc_id: r.text for r in decontaminate.cut_spans(got).collect()}
     assert cut[93] == "" and cut[90] is None
 
