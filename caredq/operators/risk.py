@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caredq.functions.dates import date_column
 from caredq.operators.wide import with_parents
-from caredq.session import checkpoint_dir
+from caredq.session import checkpoint_dir, work_dir
 
 REFUSED, ACCEPTED, UNDECIDED = ("denied",), ("paid", "partially paid"), ("pending",)
 
@@ -96,7 +96,10 @@ def denial_risk(tables: Mapping[str, DataFrame], held_out: str = "0", tried_on:
         return wanted.select("billing_id", "held_out", F.lit(0.5 if share is None else share).alias("denial_probability"))
 
     def predicted(known: DataFrame, strength: float, unknown: DataFrame) -> DataFrame:
-        model = LogisticRegression(labelCol="refused", regParam=strength, maxIter=50).fit(known)
+        # A model just fitted holds on to its session, which can't always be sent to executors; a stored one doesn't.
+        path = work_dir(known.sparkSession, "refusal-model")
+        LogisticRegression(labelCol="refused", regParam=strength, maxIter=50).fit(known).save(path)
+        model = LogisticRegressionModel.load(path)
         return model.transform(unknown).withColumn("denial_probability", vector_to_array("probability")[1])
 
     strength = max(strengths)

@@ -9,6 +9,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from caredq.operators import changes, keys, release, risk
@@ -84,6 +85,8 @@ def risk_tables(spark, changed=False):
 
 
 def test_risk_is_learned_without_the_outcome(spark):
+    # A session that has observed a query can't be sent to executors.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     tables = risk_tables(spark)
     got = {r.billing_id: r for r in risk.denial_risk(tables).collect()}
     truth = {r.billing_id: "denied" in r.claim_status.lower() for r in tables["claims_and_billing"].collect()}
