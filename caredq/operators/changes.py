@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,6 @@ from caredq.operators.checks import BROADCAST_KEY_LIMIT, sized_for_join
 from caredq.operators.gate import record_id
 from caredq.operators.profile import _union_all
 
-CHANGES = "table_name string, record_id string, change string, changed_columns array<string>"
-
 
 def table_changes(stored: DataFrame, delivered: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """``(record_id, change, changed_columns)`` for each record that differs between two deliveries.
@@ -45,5 +44,10 @@ def table_changes(stored: DataFrame, delivered: DataFrame, key: str, broadcast_l
 
 def warehouse_changes(stored: Mapping[str, DataFrame], delivered: Mapping[str, DataFrame]) -> DataFrame:
     """``table_changes`` of every stored table, with its ``table_name``."""
-    return _union_all([table_changes(rows, delivered[name], record_id(name, rows)).select(F.lit(name).alias("table_name"), "*")
-                       for name, rows in stored.items()])
+    def compare(name: str) -> DataFrame:
+        rows = stored[name]
+        return table_changes(rows, delivered[name], record_id(name, rows)).select(F.lit(name).alias("table_name"), "*")
+
+    # The tables are independent, so their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return _union_all(list(pool.map(compare, stored)))

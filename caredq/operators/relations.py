@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caredq.operators.checks import orphan_count
 from caredq.operators.profile import _union_all
 from caredq.sources.warehouse import EDGES, Edge
 
